@@ -38,7 +38,7 @@ def independent_columns(xx: np.ndarray, tol: float = COLLINEAR_TOL) -> list[int]
         if kept:
             a = xx[np.ix_(kept, kept)]
             b = xx[np.ix_(kept, [j])]
-            resid = xx[j, j] - float(b.T @ np.linalg.solve(a, b))
+            resid = xx[j, j] - float((b.T @ np.linalg.solve(a, b))[0, 0])
         else:
             resid = xx[j, j]
         if resid > tol * xx[j, j]:
