@@ -17,7 +17,7 @@ from panelspark.functions.labels import clean_label, is_coded, label_code, label
 from panelspark.functions.numbers import parse_accounting_number, parse_european_number
 from panelspark.functions.text import key_lower_squish
 from panelspark.operators.panel import entity_window, first_difference, lag1, relative_change, rolling_sd
-from panelspark.operators.reshape import normalize_year_headers, unpivot_years
+from panelspark.operators.reshape import normalize_year_headers, unpivot_years, year_columns
 from panelspark.session import stage_path
 from panelspark.sources.tables import read_table, save_and_reload
 
@@ -32,25 +32,34 @@ def split_labels(wide: DataFrame, label_col: str = "municipality") -> DataFrame:
     )
 
 
-def parsed_cells(wide: DataFrame, parser: Parser, label_col: str = "municipality") -> DataFrame:
-    """One row per (label, year column), all labels: ``label, year, raw, value, status``."""
-    long = unpivot_years(wide.select(F.col(label_col).alias("label"), *[c for c in wide.columns if c != label_col]),
-                         ["label"], "raw")
-    value, status = parser(F.col("raw"))
-    return long.select("label", "year", F.col("raw").cast("string").alias("raw"),
-                       value.alias("value"), status.alias("status"))
+def parsed_cells(wide: DataFrame, parser: Parser, label_col: str = "municipality",
+                 extra: dict[str, Column] | None = None) -> DataFrame:
+    """One row per (label, year column), all labels: ``label, year, raw, value, status``.
+
+    Each year column is parsed in the wide projection and the parsed structs
+    are unpivoted afterwards.  Parsing after the unpivot would evaluate the
+    parser on top of Spark's Expand operator, where whole-stage codegen fails
+    to compile shared subexpressions and falls back to interpreted execution.
+    """
+    parsed = {}
+    for c, _ in year_columns(wide):
+        raw = F.col(f"`{c}`").cast("string")
+        value, status = parser(raw)
+        parsed[c] = F.struct(raw.alias("raw"), value.alias("value"), status.alias("status"))
+    ids = ["label", *(extra or {})]
+    cells = wide.select(F.col(label_col).alias("label"), *[e.alias(n) for n, e in (extra or {}).items()],
+                        *[v.alias(c) for c, v in parsed.items()])
+    long = unpivot_years(cells, ids, "cell")
+    return long.select(*ids, "year", "cell.raw", "cell.value", "cell.status")
 
 
 def coded_long(wide: DataFrame, parser: Parser, value_name: str, label_col: str = "municipality") -> DataFrame:
     """Parsed cells of coded labels with their code and name."""
     cleaned = clean_label(F.col(label_col))
     coded = wide.where(is_coded(cleaned))
-    cells = parsed_cells(coded, parser, label_col)
-    cl = clean_label(F.col("label"))
-    return cells.select(
-        "label", label_code(cl).alias("code"), label_name(cl).alias("name"), "year",
-        F.col("value").alias(value_name), "status",
-    )
+    cells = parsed_cells(coded, parser, label_col,
+                         {"code": label_code(cleaned), "name": label_name(cleaned)})
+    return cells.select("label", "code", "name", "year", F.col("value").alias(value_name), "status")
 
 
 def cost_long(wide: DataFrame) -> DataFrame:
