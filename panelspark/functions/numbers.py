@@ -28,7 +28,9 @@ PLAIN_MINUS = r"^-?[0-9]+(\.[0-9]+)?$"
 
 # Space-like characters that the invoice exports use as thousands marks:
 # no-break space, U+2000..U+200B, narrow no-break, medium math and ideographic space.
-_EXOTIC_SPACES = "[\u00a0\u2000-\u200b\u202f\u205f\u3000]"
+_EXOTIC_SPACES = "\u00a0\u2000-\u200b\u202f\u205f\u3000"
+# One pass over a run of Unicode white space or space-like marks.
+_SPACE_LIKE_RUN = "(?U)[\\s" + _EXOTIC_SPACES + "]+"
 
 
 def plain_number(text: Column | str, pattern: str = PLAIN_SIGNED) -> Column:
@@ -78,13 +80,11 @@ def parse_accounting_number(raw: Column | str) -> tuple[Column, Column]:
 
 
 def normalize_amount_text(raw: Column | str) -> Column:
-    """Squish, map exotic spaces to spaces, keep digits, ``,``, ``.``, ``-`` and space."""
-    t = F.regexp_replace(as_col(raw), r"(?U)^\s+|\s+$", "")
-    t = F.regexp_replace(t, r"(?U)\s+", " ")
-    t = F.regexp_replace(t, _EXOTIC_SPACES, " ")
+    """Map runs of white space and space-like thousands marks to one space, keep
+    digits, ``,``, ``.``, ``-`` and space, then trim and collapse spaces."""
+    t = F.regexp_replace(as_col(raw), _SPACE_LIKE_RUN, " ")
     t = F.regexp_replace(t, r"[^0-9,. \-]", "")
-    t = F.regexp_replace(F.trim(t), " +", " ")
-    return t
+    return F.trim(F.regexp_replace(t, " {2,}", " "))
 
 
 def parse_mixed_locale_amount(raw: Column | str, repair: bool = False) -> tuple[Column, Column]:
