@@ -45,18 +45,18 @@ def unpivot_years(df: DataFrame, ids: Sequence[str], value_name: str,
                   year_name: str = "year") -> DataFrame:
     """One row per (input row, year column); null cells stay as rows.
 
-    ``DataFrame.unpivot`` keeps nulls (SQL ``UNPIVOT`` would drop them by
-    default).  The year comes from the header as an integer.
+    Written as ``explode`` of an array of ``(year, value)`` structs: the year
+    is a literal per column, so no name-to-year lookup runs per row, and the
+    Generate node keeps expressions evaluated above it inside whole-stage
+    codegen (the same expressions above ``DataFrame.unpivot``'s Expand hit a
+    codegen compile failure in Spark 4.1 and fell back to interpretation).
     """
     years = year_columns(df)
     if not years:
         raise ValueError("no year columns among " + ", ".join(df.columns))
-    stacked = df.unpivot(
-        list(ids), [F.col(f"`{c}`") for c, _ in years], "_year_header", value_name
-    )
-    mapping = F.create_map(*[x for c, y in years for x in (F.lit(c), F.lit(y))])
-    return stacked.select(
-        *ids, mapping[F.col("_year_header")].cast("int").alias(year_name), F.col(value_name)
+    cells = F.array(*[F.struct(F.lit(y).alias(year_name), F.col(f"`{c}`").alias(value_name)) for c, y in years])
+    return df.select(*ids, F.explode(cells).alias("_cell")).select(
+        *ids, F.col(f"_cell.{year_name}").alias(year_name), F.col(f"_cell.{value_name}").alias(value_name)
     )
 
 

@@ -34,23 +34,15 @@ def split_labels(wide: DataFrame, label_col: str = "municipality") -> DataFrame:
 
 def parsed_cells(wide: DataFrame, parser: Parser, label_col: str = "municipality",
                  extra: dict[str, Column] | None = None) -> DataFrame:
-    """One row per (label, year column), all labels: ``label, year, raw, value, status``.
-
-    Each year column is parsed in the wide projection and the parsed structs
-    are unpivoted afterwards.  Parsing after the unpivot would evaluate the
-    parser on top of Spark's Expand operator, where whole-stage codegen fails
-    to compile shared subexpressions and falls back to interpreted execution.
-    """
-    parsed = {}
-    for c, _ in year_columns(wide):
-        raw = F.col(f"`{c}`").cast("string")
-        value, status = parser(raw)
-        parsed[c] = F.struct(raw.alias("raw"), value.alias("value"), status.alias("status"))
+    """One row per (label, year column), all labels: ``label, year, raw, value, status``
+    (plus the ``extra`` columns computed on the wide row)."""
     ids = ["label", *(extra or {})]
+    years = [c for c, _ in year_columns(wide)]
     cells = wide.select(F.col(label_col).alias("label"), *[e.alias(n) for n, e in (extra or {}).items()],
-                        *[v.alias(c) for c, v in parsed.items()])
-    long = unpivot_years(cells, ids, "cell")
-    return long.select(*ids, "year", "cell.raw", "cell.value", "cell.status")
+                        *[F.col(f"`{c}`").cast("string").alias(c) for c in years])
+    long = unpivot_years(cells, ids, "raw")
+    value, status = parser(F.col("raw"))
+    return long.select(*ids, "year", "raw", value.alias("value"), status.alias("status"))
 
 
 def coded_long(wide: DataFrame, parser: Parser, value_name: str, label_col: str = "municipality") -> DataFrame:
