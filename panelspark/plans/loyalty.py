@@ -1,8 +1,9 @@
 """Supplier loyalty panels: an entity-by-year panel of supplier count, revenue,
 population, share turnover and loyalty, densified on the population spine.
 
-Plan shape.  Share lines and the population spine are each hash-partitioned on
-the municipality key once.  Every later step - keep-first deduplication, the
+Plan shape.  Share lines are deduplicated with a partial-aggregating
+keep-first, then the kept lines and the population spine are each
+hash-partitioned on the municipality key once.  Every later step - the
 year-on-year share comparison, the per-year totals, the spine join and the lag
 features - groups or windows on that key (plus year), so Spark plans no further
 exchange.  The spine join is written as a union of spine rows and feature rows
@@ -90,7 +91,6 @@ def densify(features: DataFrame, population: DataFrame) -> DataFrame:
 
 def fill_and_mask(dense: DataFrame) -> DataFrame:
     """Fill absent counts and revenue with 0 and add the lag-based columns."""
-    w = entity_window(KEY, "year")
     filled = dense.select(
         F.col(KEY).alias("municipality"), "year",
         F.coalesce(F.col("num_suppliers"), F.lit(0)).cast("int").alias("num_suppliers"),
@@ -115,10 +115,15 @@ def partitioned_population(long: DataFrame) -> DataFrame:
 
 def published_share_lines(raw: DataFrame) -> DataFrame:
     """Kept published lines (first in file order) with their resolved share,
-    hash-partitioned on the municipality key."""
-    lines = keyed_share_lines(raw).select(KEY, "year", "name", *SHARE_LINE_COLUMNS).repartition(KEY)
+    hash-partitioned on the municipality key.
+
+    Keep-first runs before the repartition: its map-side partial minimum
+    collapses repeated copies, so a municipality or a pile of copies holding a
+    large part of all lines is reduced to one row per (key, year, supplier)
+    before rows are gathered by key."""
+    lines = keyed_share_lines(raw).select(KEY, "year", "name", *SHARE_LINE_COLUMNS)
     kept = keep_first(lines, [KEY, "year", "name"], [F.col("src_line")], SHARE_LINE_COLUMNS)
-    return kept.select(KEY, "year", "name", line_share(kept).alias("share"), "total_revenue")
+    return kept.select(KEY, "year", "name", line_share(kept).alias("share"), "total_revenue").repartition(KEY)
 
 
 def invoice_share_lines(shares: DataFrame) -> DataFrame:
@@ -128,14 +133,14 @@ def invoice_share_lines(shares: DataFrame) -> DataFrame:
     municipality text, then largest market share (nulls last), then smallest
     revenue.  The share is the clamped market share, else the clamped revenue
     ratio when the total is positive."""
-    lines = shares.withColumn(KEY, key_upper_trim(F.col("municipality"))).repartition(KEY)
+    lines = shares.withColumn(KEY, key_upper_trim(F.col("municipality")))
     order: list[Column] = [
         F.col("municipality"), F.col("market_share").isNull(), -F.col("market_share"),
         F.col("revenue").isNull(), F.col("revenue"),
     ]
     kept = keep_first(lines, [KEY, "year", "name"], order, ["revenue", "total_revenue", "market_share"])
     share = F.coalesce(clamp01(F.col("market_share")), clamp01(ratio_if_positive("revenue", "total_revenue")))
-    return kept.select(KEY, "year", "name", share.alias("share"), "total_revenue")
+    return kept.select(KEY, "year", "name", share.alias("share"), "total_revenue").repartition(KEY)
 
 
 def panel_from_lines(kept: DataFrame, population_long: DataFrame) -> DataFrame:
