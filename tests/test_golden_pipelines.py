@@ -4,7 +4,6 @@ majority transitions, on small tables built here."""
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from panelspark.plans.elections import majority_transition
 from panelspark.plans.indicators import (cost_by_name, cost_features, cost_long, result_by_name, result_long,
