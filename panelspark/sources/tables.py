@@ -4,10 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+_EXPORT_TEXT_COLUMNS = (
+    "org_form", "name", "larger_companies", "year", "original_municipality_id", "new_municipality_id",
+    "municipality", "county_number", "county", "revenue", "num_invoices", "function_code", "account_code",
+    "ncode1", "regi_friv", "regi_vat", "main_area", "industry_text", "function_area", "account_name",
+    "original_municipality", "corporate_group", "org_number",
+)
+
+# Fixed schemas of the long input tables.  Reading with a schema skips the
+# footer-reading job of schema inference and pins the types every file must
+# have.  The wide year tables are read with inference: their year columns are
+# discovered from the headers.
+INPUT_SCHEMAS = {
+    "staffing_invoices": ", ".join(f"{c} STRING" for c in _EXPORT_TEXT_COLUMNS) + ", extracted_at TIMESTAMP_NTZ",
+    "supplier_shares": ("municipality STRING, year INT, name STRING, revenue DOUBLE, total_revenue DOUBLE, "
+                        "market_share STRING, share_pct STRING, src_line BIGINT"),
+    "council_seats": "election_year INT, municipality_name STRING, party_code STRING, seats INT",
+}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read ``<folder>/<name>.parquet``, with the fixed schema when the table has one."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    schema = INPUT_SCHEMAS.get(name)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
 def write_table(df: DataFrame, path: str) -> None:
