@@ -45,19 +45,18 @@ def unpivot_years(df: DataFrame, ids: Sequence[str], value_name: str,
                   year_name: str = "year") -> DataFrame:
     """One row per (input row, year column); null cells stay as rows.
 
-    Written as ``explode`` of an array of ``(year, value)`` structs: the year
-    is a literal per column, so no name-to-year lookup runs per row, and the
-    Generate node keeps expressions evaluated above it inside whole-stage
-    codegen (the same expressions above ``DataFrame.unpivot``'s Expand hit a
-    codegen compile failure in Spark 4.1 and fell back to interpretation).
+    Written with the SQL ``stack`` generator: each year is a literal next to
+    its column, so no name-to-year lookup runs per row, and expressions
+    evaluated above the Generate node stay inside whole-stage codegen (above
+    ``DataFrame.unpivot``'s Expand, shared subexpressions hit a codegen compile
+    failure in Spark 4.1 and fell back to interpretation).
     """
     years = year_columns(df)
     if not years:
         raise ValueError("no year columns among " + ", ".join(df.columns))
-    cells = F.array(*[F.struct(F.lit(y).alias(year_name), F.col(f"`{c}`").alias(value_name)) for c, y in years])
-    return df.select(*ids, F.explode(cells).alias("_cell")).select(
-        *ids, F.col(f"_cell.{year_name}").alias(year_name), F.col(f"_cell.{value_name}").alias(value_name)
-    )
+    pairs = ", ".join(f"{y}, `{c.replace('`', '``')}`" for c, y in years)
+    cells = F.expr(f"stack({len(years)}, {pairs})").alias(year_name, value_name)
+    return df.select(*ids, cells)
 
 
 def pivot_fill_zero(df: DataFrame, keys: Sequence[str], category: str, categories: Sequence[str],
