@@ -88,6 +88,34 @@ def revenue_audit(typed: DataFrame) -> DataFrame:
     )
 
 
+def repeat_audit(invoices: DataFrame) -> DataFrame:
+    """Repeated export lines per year.
+
+    A *line* is the 23 export columns; an *export* is a line with its
+    ``extracted_at``.  Exact repeats are exports that occur more than once;
+    re-exports are later exports of a line with another ``extracted_at``.
+    ``repeat_amount`` is the parsed amount carried by every line beyond the
+    first copy - what a per-line sum counts more than once.
+
+    Counting exports first lets map-side partial aggregation collapse identical
+    copies before the shuffle, so a pile of copies never meets in one task;
+    the second grouping runs on one row per export.
+    """
+    per_export = invoices.groupBy(*EXPORT_COLUMNS, "extracted_at").agg(F.count(F.lit(1)).alias("_c"))
+    per_line = per_export.groupBy(*EXPORT_COLUMNS).agg(
+        F.sum("_c").alias("_n"), F.count(F.lit(1)).alias("_k"))
+    amount, _ = invoice_amounts(per_line)
+    return per_line.select(year_from_text(F.col("year")).alias("year"), "_n", "_k", amount.alias("_amount")) \
+        .groupBy("year").agg(
+            F.sum("_n").alias("n_lines"),
+            F.count(F.lit(1)).alias("n_distinct_lines"),
+            (F.sum("_n") - F.sum("_k")).alias("exact_repeats"),
+            F.count(F.when(F.col("_k") > 1, 1)).alias("reexported_lines"),
+            F.sum(F.col("_k") - 1).alias("extra_exports"),
+            F.coalesce(F.sum(F.col("_amount") * (F.col("_n") - 1)), F.lit(0.0)).alias("repeat_amount"),
+        )
+
+
 def revenue_by(lines: DataFrame, grain: Sequence[str], with_lines: bool = False) -> DataFrame:
     """Sum of parsed amounts per ``grain`` (texts exact, year as integer); 0 when none parsed."""
     amount, _ = invoice_amounts(lines)
@@ -192,6 +220,11 @@ def invoice_revenue_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return revenue_audit(typed_invoices(load_invoices(spark, tables_dir)))
 
 
+def invoice_repeat_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact repeats and re-exports of invoice lines per year, all sectors."""
+    return repeat_audit(load_invoices(spark, tables_dir))
+
+
 def clean_amounts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every invoice line's amount text, parsed value and status."""
     invoices = load_invoices(spark, tables_dir)

@@ -8,7 +8,7 @@ Model fits are checked against NumPy instead, so they have no statement here.
 
 from __future__ import annotations
 
-from panelspark.plans.invoices import DEFAULT_WATCHLIST
+from panelspark.plans.invoices import DEFAULT_WATCHLIST, EXPORT_COLUMNS
 from panelspark.plans.sql_fragments import (accounting_ctes, amount_ctes, cost_features_ctes, cost_long_ctes,
                                             european_value, label_parts, lower_squish, market_share_ctes,
                                             model_ctes, panel_ctes, population_ctes, result_long_ctes, sample_ctes,
@@ -49,6 +49,15 @@ INVOICE_REVENUE_AUDIT_SQL = _with(_TYPED, f"""
 SELECT {year_int('year')} AS year, amount_status, COUNT(*) AS n_lines, COALESCE(SUM(amount), 0.0) AS amount_sum
 FROM typed GROUP BY ALL""")
 
+_EXPORT_COLS = ", ".join(EXPORT_COLUMNS)
+INVOICE_REPEAT_AUDIT_SQL = _with(f"""
+per_export AS (SELECT {_EXPORT_COLS}, extracted_at, COUNT(*) AS c FROM staffing_invoices GROUP BY ALL),
+per_line_src AS (SELECT {_EXPORT_COLS}, SUM(c) AS n, COUNT(*) AS k FROM per_export GROUP BY ALL),""" + amount_ctes("per_line_src", "per_line"), f"""
+SELECT {year_int('year')} AS year, SUM(n) AS n_lines, COUNT(*) AS n_distinct_lines, SUM(n) - SUM(k) AS exact_repeats,
+       COUNT(*) FILTER (WHERE k > 1) AS reexported_lines, SUM(k - 1) AS extra_exports,
+       COALESCE(SUM(amount * (n - 1)), 0.0) AS repeat_amount
+FROM per_line GROUP BY 1""")
+
 REVENUE_BY_GRAIN_SQL = _with(staffing_ctes(), f"""
 SELECT name, {year_int('year')} AS year, municipality, function_area, county,
        COALESCE(SUM(amount), 0.0) AS revenue, COUNT(*) AS n_lines
@@ -247,6 +256,7 @@ STATEMENTS = {
     "invoice_ingest": INVOICE_INGEST_SQL,
     "invoice_revenue_audit": INVOICE_REVENUE_AUDIT_SQL,
     "revenue_by_grain": REVENUE_BY_GRAIN_SQL,
+    "invoice_repeat_audit": INVOICE_REPEAT_AUDIT_SQL,
     "county_market_share": COUNTY_MARKET_SHARE_SQL,
     "staffing_spend_per_capita": STAFFING_SPEND_PER_CAPITA_SQL,
     "table_roundtrip": TABLE_ROUNDTRIP_SQL,

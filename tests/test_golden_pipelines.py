@@ -119,3 +119,20 @@ def test_majority_transitions(spark):
         "CC": ("Other", "Other", "NoChange"), "DD": ("Left", None, "Unclear"),
         "EE": ("Left", "Other", "Unclear"), "GG": ("Right", None, "Unclear"),
     }
+
+
+def test_repeat_audit(spark):
+    import datetime as dt
+
+    from panelspark.plans.invoices import EXPORT_COLUMNS, repeat_audit
+
+    def line(year, revenue, at):
+        values = {c: f"{c}-x" for c in EXPORT_COLUMNS}
+        values.update(year=year, revenue=revenue, name=f"S{year}{revenue}")
+        return (*[values[c] for c in EXPORT_COLUMNS], dt.datetime(2020, 1, at))
+
+    rows = [line("2018", "100", 1), line("2018", "100", 1), line("2018", "100", 2), line("2018", "50,5", 1),
+            line("2019", None, 1), line("2019", None, 1), line("2019", None, 1)]
+    schema = ", ".join(f"{c} string" for c in EXPORT_COLUMNS) + ", extracted_at timestamp_ntz"
+    got = {r.year: tuple(r)[1:] for r in repeat_audit(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {2018: (4, 2, 1, 1, 1, 200.0), 2019: (3, 1, 2, 0, 0, 0.0)}

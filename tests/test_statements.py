@@ -18,6 +18,7 @@ JOBS = {
     "invoice_ingest": invoices.invoice_ingest_job,
     "invoice_revenue_audit": invoices.invoice_revenue_audit_job,
     "revenue_by_grain": invoices.revenue_by_grain_job,
+    "invoice_repeat_audit": invoices.invoice_repeat_audit_job,
     "county_market_share": invoices.county_market_share_job,
     "staffing_spend_per_capita": loyalty.staffing_spend_per_capita_job,
     "table_roundtrip": invoices.table_roundtrip_job,
