@@ -19,6 +19,7 @@ from panelspark.functions.numbers import parse_mixed_locale_amount
 from panelspark.functions.text import key_upper_trim
 from panelspark.operators.ranking import rank_by_total
 from panelspark.operators.reshape import rename_by_position
+from panelspark.operators.turnover import entries_exits
 from panelspark.session import stage_path
 from panelspark.sources.tables import read_table, save_and_reload
 
@@ -165,6 +166,21 @@ def watchlist_shares(shares: DataFrame, names: Sequence[str] = DEFAULT_WATCHLIST
     return shares.where(F.col("name").isin(*names))
 
 
+def supplier_retention(shares: DataFrame) -> DataFrame:
+    """Per supplier and year with buyers in that year or the year before:
+    buyers won, lost and kept, and the share of last year's buyers kept.
+
+    The supplier-side view of loyalty, on the market-share rows: a buyer counts
+    when the supplier has a row for it in the year, whatever the amount."""
+    moves = entries_exits(shares.select("name", "year", "municipality"), ["name"], "year", "municipality")
+    kept, lost = F.col("stayers"), F.col("leavers")
+    return moves.select(
+        "name", "year", F.col("entrants").alias("buyers_won"), F.col("leavers").alias("buyers_lost"),
+        F.col("stayers").alias("buyers_kept"),
+        F.when(kept + lost > 0, kept / (kept + lost)).alias("retention"),
+    )
+
+
 def county_market_share(lines: DataFrame) -> DataFrame:
     """Supplier revenue and unrounded share within each county and year."""
     revenue = revenue_by(lines, ["county", "year", "name"])
@@ -255,6 +271,10 @@ def watchlist_shares_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return watchlist_shares(market_share(staffing_lines(load_invoices(spark, tables_dir))))
 
 
+def supplier_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return supplier_retention(market_share(staffing_lines(load_invoices(spark, tables_dir))))
+
+
 def county_market_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return county_market_share(staffing_lines(load_invoices(spark, tables_dir)))
 

@@ -29,6 +29,18 @@ FROM (SELECT name, SUM(revenue) AS total_revenue FROM market_share GROUP BY name
 _WATCHLIST = ", ".join("'" + n.replace("'", "''") + "'" for n in DEFAULT_WATCHLIST)
 WATCHLIST_SHARES_SQL = _with(market_share_ctes(), f"SELECT * FROM market_share WHERE name IN ({_WATCHLIST})")
 
+SUPPLIER_RETENTION_SQL = _with(market_share_ctes() + """,
+cur AS (SELECT DISTINCT name, year, municipality FROM market_share),
+prev AS (SELECT DISTINCT name, year + 1 AS year, municipality FROM market_share),
+pairs AS (SELECT COALESCE(c.name, p.name) AS name, COALESCE(c.year, p.year) AS year,
+                 c.year IS NOT NULL AS now, p.year IS NOT NULL AS before
+          FROM cur c FULL JOIN prev p ON c.name = p.name AND c.year = p.year AND c.municipality = p.municipality)""", """
+SELECT name, year, won AS buyers_won, lost AS buyers_lost, kept AS buyers_kept,
+       CASE WHEN kept + lost > 0 THEN kept / (kept + lost) END AS retention
+FROM (SELECT name, year, COUNT(*) FILTER (WHERE now AND NOT before) AS won,
+             COUNT(*) FILTER (WHERE before AND NOT now) AS lost, COUNT(*) FILTER (WHERE now AND before) AS kept
+      FROM pairs GROUP BY ALL)""")
+
 MARKET_SHARE_REPORT_SQL = _with(market_share_ctes(), """
 SELECT * FROM market_share ORDER BY year, municipality, market_share DESC NULLS LAST, name""")
 
@@ -251,6 +263,7 @@ STATEMENTS = {
     "supplier_ranking": SUPPLIER_RANKING_SQL,
     "watchlist_shares": WATCHLIST_SHARES_SQL,
     "market_share_report": MARKET_SHARE_REPORT_SQL,
+    "supplier_retention": SUPPLIER_RETENTION_SQL,
     "staffing_lines": STAFFING_LINES_SQL,
     "clean_mixed_locale_amounts": CLEAN_MIXED_LOCALE_AMOUNTS_SQL,
     "invoice_ingest": INVOICE_INGEST_SQL,

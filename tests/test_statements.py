@@ -13,6 +13,7 @@ JOBS = {
     "supplier_ranking": invoices.supplier_ranking_job,
     "watchlist_shares": invoices.watchlist_shares_job,
     "market_share_report": invoices.market_share_report_job,
+    "supplier_retention": invoices.supplier_retention_job,
     "staffing_lines": invoices.staffing_lines_job,
     "clean_mixed_locale_amounts": invoices.clean_amounts_job,
     "invoice_ingest": invoices.invoice_ingest_job,
