@@ -229,7 +229,7 @@ def staffing_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def invoice_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed invoice table, written to its stage folder and read back."""
     typed = typed_invoices(load_invoices(spark, tables_dir))
-    return save_and_reload(typed, stage_path(spark, "invoice_ingest", "invoices_typed"))
+    return save_and_reload(typed, stage_path(spark, "invoice_ingest", "invoices_typed"), partition_by="year")
 
 
 def invoice_revenue_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:

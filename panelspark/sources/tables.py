@@ -30,17 +30,26 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
-def write_table(df: DataFrame, path: str) -> None:
+def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write ``df`` as Parquet at ``path``, replacing any earlier copy."""
-    df.write.mode("overwrite").parquet(path)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
 
 
-def save_and_reload(df: DataFrame, path: str) -> DataFrame:
+def save_and_reload(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a stage result, then read it back in a new plan.
 
     Reading back cuts the lineage: later stages start from the saved files, so
     a lost executor costs a re-read of one table rather than a recomputation of
-    every upstream job, and a rerun can start from the saved stage.
+    every upstream job, and a rerun can start from the saved stage.  With
+    ``partition_by`` the table is laid out in one folder per value, so readers
+    that filter on it skip the other folders; columns come back in their
+    original order and types.
     """
-    write_table(df, path)
-    return df.sparkSession.read.parquet(path)
+    write_table(df, path, partition_by)
+    spark = df.sparkSession
+    if not partition_by:
+        return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)

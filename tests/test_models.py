@@ -141,3 +141,13 @@ def test_distributions():
     assert f_upper(3.0, 3, 20) == pytest.approx(0.0548586, abs=1e-6)
     assert chi2_upper(7.814728, 3) == pytest.approx(0.05, abs=1e-6)
     assert chi2_upper(3.841459, 1) == pytest.approx(0.05, abs=1e-6)
+
+
+def test_study_rerun_gives_same_rows(spark, sf001):
+    first = sorted(tuple(r) for r in study.study_estimates_job(spark, sf001).collect())
+    second = sorted(tuple(r) for r in study.study_estimates_job(spark, sf001).collect())
+    assert [r[:2] for r in first] == [r[:2] for r in second]
+    for a, b in zip(first, second):
+        assert a[2] == pytest.approx(b[2], rel=1e-9, abs=1e-12) and a[3] == pytest.approx(b[3], rel=1e-9, abs=1e-12)
+    models = {r[0] for r in first}
+    assert models == {"within", "random", "within_year"}

@@ -53,3 +53,12 @@ def test_semicolon_election_files(spark):
     got = sorted(tuple(r) for r in read_election_files(spark, root).collect())
     assert got == sorted([(2015, "Aa", " H", 3), (2015, "Aa", "A", None), (2015, "B;b", "SP", 2),
                           (2019, "Aa", "FrP", None)])
+
+
+def test_typed_invoices_are_partitioned_by_year(spark, sf001):
+    typed = invoices.invoice_ingest_job(spark, sf001)
+    assert [f.name for f in typed.schema][:3] == ["name", "year", "municipality"]
+    assert typed.schema["year"].dataType.simpleString() == "int"
+    plan = typed.where("year = 2019")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan
+    assert typed.count() == read_table(spark, sf001, "staffing_invoices").count()
