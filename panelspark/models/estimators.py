@@ -73,6 +73,8 @@ class Fit:
 
 def within_fit(m: PanelMoments) -> Fit:
     k = m.k
+    if m.n_obs == 0:
+        return _empty_fit(m, m.terms, {"s2": float("nan"), "kept": []})
     wxx, wxy, wyy = m.within[:k, :k], m.within[:k, k], m.within[k, k]
     keep = independent_columns(wxx)
     a = wxx[np.ix_(keep, keep)]
@@ -99,8 +101,17 @@ def variance_components(m: PanelMoments, within: Fit) -> dict:
     return {"sigma2_e": se2, "sigma2_u_raw": su2_raw, "sigma2_u": su2, "theta": theta, "q": q}
 
 
+def _empty_fit(m: PanelMoments, terms: list[str], extra: dict | None = None) -> Fit:
+    return Fit([], np.zeros(0), np.zeros((0, 0)), m.n_obs - len(terms), 0.0, 0.0, m.n_obs, m.n_entities,
+               extra or {})
+
+
 def random_fit(m: PanelMoments, within: Fit | None = None) -> Fit:
     within = within or within_fit(m)
+    if m.n_obs == 0 or not m.between or m.n_obs <= m.k + 1:
+        nan = float("nan")
+        return _empty_fit(m, m.terms, {"sigma2_e": within.extra.get("s2", nan), "sigma2_u_raw": nan,
+                                       "sigma2_u": nan, "theta": {t: nan for t in m.rows}, "q": nan})
     comps = variance_components(m, within)
     k = m.k
     g = np.zeros((k + 2, k + 2))
@@ -120,6 +131,8 @@ def random_fit(m: PanelMoments, within: Fit | None = None) -> Fit:
 
 def hausman(within: Fit, random: Fit) -> dict:
     shared = [t for t in within.terms if t in random.terms and t != "(Intercept)"]
+    if not shared:
+        return {"statistic": float("nan"), "df": 0, "p_value": None, "positive_definite": False}
     wi = [within.terms.index(t) for t in shared]
     ri = [random.terms.index(t) for t in shared]
     d = within.estimate[wi] - random.estimate[ri]

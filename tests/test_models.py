@@ -151,3 +151,13 @@ def test_study_rerun_gives_same_rows(spark, sf001):
         assert a[2] == pytest.approx(b[2], rel=1e-9, abs=1e-12) and a[3] == pytest.approx(b[3], rel=1e-9, abs=1e-12)
     models = {r[0] for r in first}
     assert models == {"within", "random", "within_year"}
+
+
+def test_empty_sample_gives_empty_fits(spark):
+    empty = spark.createDataFrame([], "e string, x double, y double")
+    m = panel_moments(empty, "e", "y", ["x"])
+    assert (m.n_obs, m.n_entities) == (0, 0)
+    fe = within_fit(m)
+    re = random_fit(m, fe)
+    assert fe.coefficient_rows() == [] and re.coefficient_rows() == []
+    assert hausman(fe, re)["df"] == 0
