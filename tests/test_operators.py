@@ -90,3 +90,34 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     a = market_share(lines).select("name", "year", "municipality", "market_share")
     b = market_share(lines.repartition(13, F.rand(5))).select("name", "year", "municipality", "market_share")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_loyalty_panel_does_not_depend_on_partitioning(spark, sf001):
+    from panelspark.plans.loyalty import panel_from_lines, published_share_lines
+    from panelspark.plans.population import load_population_long
+    from panelspark.plans.shares import load_shares
+    raw = load_shares(spark, sf001)
+    pop = load_population_long(spark, sf001)
+    a = panel_from_lines(published_share_lines(raw), pop)
+    b = panel_from_lines(published_share_lines(raw.repartition(11, F.rand(3)).orderBy(F.rand(4))), pop.repartition(3))
+    cols = ["municipality", "year", "num_suppliers", "total_revenue", "inhabitants", "active", "active_lag",
+            "delta_num_suppliers"]
+    assert a.select(cols).exceptAll(b.select(cols)).count() == 0
+    rounded = [F.round(c, 9).alias(c) for c in ("tvd", "loyalty", "loyalty_adj")]
+    assert a.select("municipality", "year", *rounded).exceptAll(b.select("municipality", "year", *rounded)).count() == 0
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.floats(-50, 50), min_size=6, max_size=6))
+def test_entity_constants_leave_within_slopes_unchanged(spark, shifts):
+    from panelspark.models.estimators import within_fit
+    from panelspark.models.moments import panel_moments
+    rnd = np.random.default_rng(9)
+    rows = [(f"e{i % 6}", float(x1), float(x2), float(x1 - 2 * x2 + rnd.normal())) for i, (x1, x2) in
+            enumerate(rnd.normal(size=(60, 2)))]
+    shifted = [(e, x1, x2, y + shifts[int(e[1:])]) for e, x1, x2, y in rows]
+    schema = "e string, x1 double, x2 double, y double"
+    base = within_fit(panel_moments(spark.createDataFrame(rows, schema), "e", "y", ["x1", "x2"], between=False))
+    moved = within_fit(panel_moments(spark.createDataFrame(shifted, schema), "e", "y", ["x1", "x2"], between=False))
+    assert moved.estimate == pytest.approx(base.estimate, abs=1e-8)
+    assert moved.std_error == pytest.approx(base.std_error, abs=1e-8)
