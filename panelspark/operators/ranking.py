@@ -114,7 +114,11 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
         return [float(x) for x in got]
     positions = [1 + p * (n - 1) for p in probs]
     needed = sorted({k for h in positions for k in (math.floor(h), math.ceil(h))})
-    ranked = number_rows(values, [("_v", False)], "_pos", single_task_rows)
+    # A tie-breaker spreads a heavily repeated value over several range
+    # buckets; the checkpoint fixes its values so recomputation sees the same ids.
+    ensure_checkpoint_dir(df.sparkSession)
+    values = values.withColumn("_tie", F.monotonically_increasing_id()).checkpoint(eager=True)
+    ranked = number_rows(values, [("_v", False), ("_tie", False)], "_pos", single_task_rows)
     picked = dict(ranked.where(F.col("_pos").isin(needed)).select("_pos", "_v").collect())
     out = []
     for h in positions:

@@ -121,3 +121,10 @@ def test_entity_constants_leave_within_slopes_unchanged(spark, shifts):
     moved = within_fit(panel_moments(spark.createDataFrame(shifted, schema), "e", "y", ["x1", "x2"], between=False))
     assert moved.estimate == pytest.approx(base.estimate, abs=1e-8)
     assert moved.std_error == pytest.approx(base.std_error, abs=1e-8)
+
+
+def test_exact_quantiles_with_a_hot_value(spark):
+    values = [0.0] * 700 + [float(i) for i in range(1, 301)]
+    df = spark.createDataFrame([(v,) for v in values], "r double")
+    probs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
+    assert exact_quantiles(df, "r", probs, single_task_rows=100) == pytest.approx(list(np.quantile(values, probs)))
