@@ -61,13 +61,14 @@ def staffing_lines(invoices: DataFrame, sector: str = STAFFING_SECTOR) -> DataFr
     return invoices.where(F.col("main_area") == F.lit(sector))
 
 
-def invoice_amounts(lines: DataFrame, repair: bool = False) -> tuple[Column, Column]:
+def invoice_amounts(repair: bool = False) -> tuple[Column, Column]:
+    """Parsed ``revenue`` text and its status (see ``parse_mixed_locale_amount``)."""
     return parse_mixed_locale_amount(F.col("revenue"), repair=repair)
 
 
 def typed_invoices(invoices: DataFrame) -> DataFrame:
     """Typed, audited invoice lines: casts that fail give null, no line is dropped."""
-    amount, status = invoice_amounts(invoices)
+    amount, status = invoice_amounts()
     num = F.col("num_invoices")
     return invoices.select(
         "name",
@@ -105,7 +106,7 @@ def repeat_audit(invoices: DataFrame) -> DataFrame:
     per_export = invoices.groupBy(*EXPORT_COLUMNS, "extracted_at").agg(F.count(F.lit(1)).alias("_c"))
     per_line = per_export.groupBy(*EXPORT_COLUMNS).agg(
         F.sum("_c").alias("_n"), F.count(F.lit(1)).alias("_k"))
-    amount, _ = invoice_amounts(per_line)
+    amount, _ = invoice_amounts()
     return per_line.select(year_from_text(F.col("year")).alias("year"), "_n", "_k", amount.alias("_amount")) \
         .groupBy("year").agg(
             F.sum("_n").alias("n_lines"),
@@ -119,7 +120,7 @@ def repeat_audit(invoices: DataFrame) -> DataFrame:
 
 def revenue_by(lines: DataFrame, grain: Sequence[str], with_lines: bool = False) -> DataFrame:
     """Sum of parsed amounts per ``grain`` (texts exact, year as integer); 0 when none parsed."""
-    amount, _ = invoice_amounts(lines)
+    amount, _ = invoice_amounts()
     cols = [year_from_text(F.col(g)).alias(g) if g == "year" else F.col(g) for g in grain]
     aggs = [F.coalesce(F.sum("_amount"), F.lit(0.0)).alias("revenue")]
     if with_lines:
@@ -202,7 +203,7 @@ def spend_per_capita(lines: DataFrame, population: DataFrame) -> DataFrame:
 
     ``population`` holds ``municipality_key, year, inhabitants``.  Buyers off
     the population list are left out."""
-    amount, _ = invoice_amounts(lines)
+    amount, _ = invoice_amounts()
     spend = lines.select(
         key_upper_trim(F.col("municipality")).alias("municipality_key"),
         year_from_text(F.col("year")).alias("year"),
@@ -244,7 +245,7 @@ def invoice_repeat_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_amounts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every invoice line's amount text, parsed value and status."""
     invoices = load_invoices(spark, tables_dir)
-    amount, status = invoice_amounts(invoices)
+    amount, status = invoice_amounts()
     return invoices.select("revenue", amount.alias("amount"), status.alias("status"))
 
 

@@ -8,6 +8,9 @@ after a failure can start from the saved tables.
 
 from __future__ import annotations
 
+import dataclasses
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, StringType, StructField,
@@ -138,7 +141,7 @@ def summary_frame(spark: SparkSession, sample: DataFrame, fit: Fit) -> DataFrame
         resid = resid.checkpoint(eager=True)
         rss = float(resid.agg(F.sum(F.col("residual") * F.col("residual"))).first()[0])
         qs = exact_quantiles(resid, "residual", QUANTILE_PROBS)
-    fit.rss = rss
+    fit = dataclasses.replace(fit, rss=rss)
     stats = fit_statistics(fit)
     return spark.createDataFrame([(
         fit.n_obs, fit.n_entities, fit.df_resid, rss, float(fit.tss), stats["r_squared"], stats["adj_r_squared"],
@@ -146,7 +149,7 @@ def summary_frame(spark: SparkSession, sample: DataFrame, fit: Fit) -> DataFrame
     )], SUMMARY_SCHEMA)
 
 
-def moments(sample: DataFrame, terms, between: bool = True) -> PanelMoments:
+def moments(sample: DataFrame, terms: Sequence[str], between: bool = True) -> PanelMoments:
     return panel_moments(sample, ENTITY, RESPONSE, list(terms), between)
 
 
