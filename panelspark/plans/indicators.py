@@ -171,12 +171,12 @@ def result_by_name_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cost_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return save_and_reload(cost_features_frame(spark, tables_dir),
-                           stage_path(spark, "cost_features", "cost_features"))
+                           stage_path(spark, tables_dir, "cost_features", "cost_features"))
 
 
 def surplus_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return save_and_reload(surplus_features_frame(spark, tables_dir),
-                           stage_path(spark, "surplus_features", "surplus_features"))
+                           stage_path(spark, tables_dir, "surplus_features", "surplus_features"))
 
 
 def indicator_parse_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:

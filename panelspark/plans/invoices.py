@@ -230,7 +230,7 @@ def staffing_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def invoice_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed invoice table, written to its stage folder and read back."""
     typed = typed_invoices(load_invoices(spark, tables_dir))
-    return save_and_reload(typed, stage_path(spark, "invoice_ingest", "invoices_typed"), partition_by="year")
+    return save_and_reload(typed, stage_path(spark, tables_dir, "invoice_ingest", "invoices_typed"), partition_by="year")
 
 
 def invoice_revenue_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -252,7 +252,7 @@ def clean_amounts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def market_share_table(spark: SparkSession, tables_dir: str, job: str = "market_share") -> DataFrame:
     """Market shares written to the job's stage folder and read back."""
     shares = market_share(staffing_lines(load_invoices(spark, tables_dir)))
-    return save_and_reload(shares, stage_path(spark, job, "market_share"))
+    return save_and_reload(shares, stage_path(spark, tables_dir, job, "market_share"))
 
 
 def market_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,7 +286,7 @@ def market_share_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def table_roundtrip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the share table (replacing an earlier copy), then read it in a new stage."""
-    path = stage_path(spark, "table_roundtrip", "market_share")
+    path = stage_path(spark, tables_dir, "table_roundtrip", "market_share")
     shares = market_share(staffing_lines(load_invoices(spark, tables_dir)))
     save_and_reload(shares, path)
     return spark.read.parquet(path)

@@ -163,12 +163,12 @@ def sample_municipalities(panel: DataFrame, min_obs: int = 2) -> DataFrame:
 def loyalty_panel_table(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
     panel = panel_from_lines(published_share_lines(load_shares(spark, tables_dir)),
                              load_population_long(spark, tables_dir))
-    return save_and_reload(panel, stage_path(spark, job, "loyalty_panel"))
+    return save_and_reload(panel, stage_path(spark, tables_dir, job, "loyalty_panel"))
 
 
 def analysis_sample_table(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
     panel = loyalty_panel_table(spark, tables_dir, job)
-    return save_and_reload(analysis_sample(panel), stage_path(spark, job, "analysis_sample"))
+    return save_and_reload(analysis_sample(panel), stage_path(spark, tables_dir, job, "analysis_sample"))
 
 
 def loyalty_panel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,7 +193,7 @@ def densified_panel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def loyalty_from_invoices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     shares = market_share(staffing_lines(load_invoices(spark, tables_dir)))
     panel = panel_from_lines(invoice_share_lines(shares), load_population_long(spark, tables_dir))
-    return save_and_reload(panel, stage_path(spark, "loyalty_from_invoices", "loyalty_panel"))
+    return save_and_reload(panel, stage_path(spark, tables_dir, "loyalty_from_invoices", "loyalty_panel"))
 
 
 def staffing_spend_per_capita_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,7 +63,7 @@ def build_model_table(spark: SparkSession, tables_dir: str, job: str, write_stag
     With ``write_stages`` the loyalty panel, analysis sample and both feature
     tables are saved too and the model table is built from the saved copies."""
     def stage(df: DataFrame, name: str) -> DataFrame:
-        return save_and_reload(df, stage_path(spark, job, name)) if write_stages else df
+        return save_and_reload(df, stage_path(spark, tables_dir, job, name)) if write_stages else df
 
     if write_stages:
         panel = loyalty_panel_table(spark, tables_dir, job)
@@ -73,7 +73,7 @@ def build_model_table(spark: SparkSession, tables_dir: str, job: str, write_stag
     sample = stage(analysis_sample(panel), "analysis_sample")
     cost = stage(cost_features_frame(spark, tables_dir), "cost_features")
     surplus = stage(surplus_features_frame(spark, tables_dir), "surplus_features")
-    return save_and_reload(model_table(sample, surplus, cost), stage_path(spark, job, "model_table"))
+    return save_and_reload(model_table(sample, surplus, cost), stage_path(spark, tables_dir, job, "model_table"))
 
 
 def index_violations(model: DataFrame) -> DataFrame:

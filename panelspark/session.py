@@ -8,6 +8,9 @@ the setting is missing it stops with an error that says so.
 
 from __future__ import annotations
 
+import hashlib
+import posixpath
+
 from pyspark.sql import SparkSession
 
 
@@ -25,9 +28,15 @@ def shared_dir(spark: SparkSession) -> str:
     )
 
 
-def stage_path(spark: SparkSession, job: str, table: str) -> str:
-    """Folder of one stage table of one job under :func:`shared_dir`."""
-    return f"{shared_dir(spark)}/panelspark/{job}/{table}"
+def stage_path(spark: SparkSession, tables_dir: str, job: str, table: str) -> str:
+    """Folder of one stage table of one job run on one input folder.
+
+    The input folder is part of the path, so runs on different inputs never
+    replace each other's tables, while a rerun on the same inputs replaces
+    its earlier output."""
+    inputs = tables_dir.rstrip("/")
+    tag = f"{posixpath.basename(inputs)}-{hashlib.sha1(inputs.encode()).hexdigest()[:10]}"
+    return f"{shared_dir(spark)}/panelspark/{tag}/{job}/{table}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

@@ -23,7 +23,7 @@ def test_table_roundtrip_replaces_earlier_copy(spark, sf001):
     n = first.count()
     second = invoices.table_roundtrip_job(spark, sf001)
     assert second.count() == n
-    again = spark.read.parquet(stage_path(spark, "table_roundtrip", "market_share"))
+    again = spark.read.parquet(stage_path(spark, sf001, "table_roundtrip", "market_share"))
     assert again.count() == n
     assert [f.dataType for f in again.schema] == [f.dataType for f in invoices.market_share_job(spark, sf001).schema]
 
