@@ -65,8 +65,9 @@ _EXPORT_COLS = ", ".join(EXPORT_COLUMNS)
 INVOICE_REPEAT_AUDIT_SQL = _with(f"""
 per_export AS (SELECT {_EXPORT_COLS}, extracted_at, COUNT(*) AS c FROM staffing_invoices GROUP BY ALL),
 per_line_src AS (SELECT {_EXPORT_COLS}, SUM(c) AS n, COUNT(*) AS k FROM per_export GROUP BY ALL),""" + amount_ctes("per_line_src", "per_line"), f"""
-SELECT {year_int('year')} AS year, SUM(n) AS n_lines, COUNT(*) AS n_distinct_lines, SUM(n) - SUM(k) AS exact_repeats,
-       COUNT(*) FILTER (WHERE k > 1) AS reexported_lines, SUM(k - 1) AS extra_exports,
+SELECT {year_int('year')} AS year, CAST(SUM(n) AS BIGINT) AS n_lines, COUNT(*) AS n_distinct_lines,
+       CAST(SUM(n) - SUM(k) AS BIGINT) AS exact_repeats,
+       COUNT(*) FILTER (WHERE k > 1) AS reexported_lines, CAST(SUM(k - 1) AS BIGINT) AS extra_exports,
        COALESCE(SUM(amount * (n - 1)), 0.0) AS repeat_amount
 FROM per_line GROUP BY 1""")
 
@@ -238,7 +239,7 @@ HAVING COUNT(*) > 1 OR mun_key IS NULL OR year IS NULL""")
 
 PANEL_DIMENSIONS_SQL = _with(model_ctes(), """
 SELECT COUNT(DISTINCT mun_key) AS n_entities, (SELECT COUNT(DISTINCT year) FROM model_table) AS n_periods,
-       SUM(r) AS n_rows, MIN(r) AS min_periods, MAX(r) AS max_periods,
+       CAST(SUM(r) AS BIGINT) AS n_rows, MIN(r) AS min_periods, MAX(r) AS max_periods,
        COALESCE(bool_and(r = (SELECT COUNT(DISTINCT year) FROM model_table)
                          AND y = (SELECT COUNT(DISTINCT year) FROM model_table)), FALSE) AS balanced
 FROM (SELECT mun_key, COUNT(*) AS r, COUNT(DISTINCT year) AS y FROM model_table GROUP BY mun_key)""")
