@@ -3,7 +3,8 @@
 Each statement reads the input tables as views under their own names and
 returns the rows the job returns.  The test suite runs them next to the Spark
 jobs and compares the results; they are not used by the jobs themselves.
-Model fits are checked against NumPy instead, so they have no statement here.
+Model fits report p-values from distributions DuckDB lacks; they are checked
+against NumPy instead and only their residuals have a statement here.
 """
 
 from __future__ import annotations
@@ -256,6 +257,28 @@ UNION ALL
 SELECT 'operating_result', mun_key, COUNT(*), MIN(year), MAX(year)
 FROM surplus_features WHERE mun_key NOT IN (SELECT key FROM pop_lower WHERE key IS NOT NULL) GROUP BY ALL""")
 
+# Within residuals: the three slopes solved from the entity-demeaned cross
+# products by Cramer's rule, then each row's demeaned response minus its fit.
+FIXED_EFFECTS_RESIDUALS_SQL = _with(model_ctes() + """,
+fit_rows AS (SELECT * FROM model_table WHERE loyalty_adj IS NOT NULL AND log_num_suppliers IS NOT NULL
+             AND surplus_lag1 IS NOT NULL AND hcpi_change IS NOT NULL),
+dm AS (SELECT mun_key, year, loyalty_adj, AVG(loyalty_adj) OVER e AS entity_mean,
+              loyalty_adj - AVG(loyalty_adj) OVER e AS y,
+              log_num_suppliers - AVG(log_num_suppliers) OVER e AS x1,
+              surplus_lag1 - AVG(surplus_lag1) OVER e AS x2,
+              hcpi_change - AVG(hcpi_change) OVER e AS x3
+       FROM fit_rows WINDOW e AS (PARTITION BY mun_key)),
+s AS (SELECT SUM(x1 * x1) AS a11, SUM(x1 * x2) AS a12, SUM(x1 * x3) AS a13, SUM(x2 * x2) AS a22,
+             SUM(x2 * x3) AS a23, SUM(x3 * x3) AS a33, SUM(x1 * y) AS b1, SUM(x2 * y) AS b2, SUM(x3 * y) AS b3 FROM dm),
+d AS (SELECT *, a11 * (a22 * a33 - a23 * a23) - a12 * (a12 * a33 - a23 * a13) + a13 * (a12 * a23 - a22 * a13) AS det FROM s),
+beta AS (SELECT (b1 * (a22 * a33 - a23 * a23) - a12 * (b2 * a33 - a23 * b3) + a13 * (b2 * a23 - a22 * b3)) / det AS g1,
+                (a11 * (b2 * a33 - a23 * b3) - b1 * (a12 * a33 - a23 * a13) + a13 * (a12 * b3 - b2 * a13)) / det AS g2,
+                (a11 * (a22 * b3 - b2 * a23) - a12 * (a12 * b3 - b2 * a13) + b1 * (a12 * a23 - a22 * a13)) / det AS g3
+         FROM d)""", """
+SELECT mun_key, year, loyalty_adj, entity_mean,
+       y - (SELECT g1 FROM beta) * x1 - (SELECT g2 FROM beta) * x2 - (SELECT g3 FROM beta) * x3 AS residual
+FROM dm""")
+
 TABLE_ROUNDTRIP_SQL = MARKET_SHARE_SQL
 
 # Query name -> statement.
@@ -309,4 +332,5 @@ STATEMENTS = {
     "panel_index_check": PANEL_INDEX_CHECK_SQL,
     "panel_dimensions": PANEL_DIMENSIONS_SQL,
     "unmatched_names": UNMATCHED_NAMES_SQL,
+    "fixed_effects_residuals": FIXED_EFFECTS_RESIDUALS_SQL,
 }
