@@ -49,7 +49,6 @@ def save_and_reload(df: DataFrame, path: str, partition_by: str | None = None) -
     original order and types.
     """
     write_table(df, path, partition_by)
-    spark = df.sparkSession
-    if not partition_by:
-        return spark.read.parquet(path)
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    # The schema is known, so the read skips the footer-reading inference job.
+    reread = df.sparkSession.read.schema(df.schema).parquet(path)
+    return reread.select(*df.columns) if partition_by else reread
