@@ -1,7 +1,8 @@
 """Party codes to political blocs.
 
 Matching is exact: case and spaces matter, so ``'FRP'`` or ``' H'`` fall into
-``Other``.  The lists are parameters; these are the defaults of the study.
+``Other``.  The lists are parameters; the defaults below are the usual Norwegian
+blocs.
 """
 
 from __future__ import annotations
