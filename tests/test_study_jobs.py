@@ -141,3 +141,14 @@ def test_random_effects_components_job(spark, sf001, sample):
         assert r.sigma2_e == pytest.approx(se2, rel=1e-7)
         assert r.sigma2_u == pytest.approx(max(0.0, r.sigma2_u_raw), abs=1e-15)
         assert r.theta == pytest.approx(1 - math.sqrt(se2 / (se2 + r.t_rows * r.sigma2_u)), rel=1e-7, abs=1e-12)
+
+
+def test_regression_summary_year_job(spark, sf001, sample):
+    _, _, resid, dfr = _dvls(sample, with_years=True)
+    r = study.regression_summary_year_job(spark, sf001).first()
+    base = study.regression_summary_job(spark, sf001).first()
+    assert r.df_resid == dfr
+    assert r.rss == pytest.approx(float(resid @ resid), rel=1e-6)
+    assert r.rss <= base.rss + 1e-9 and r.tss == pytest.approx(base.tss, rel=1e-12)
+    qs = np.quantile(resid, [0, 0.25, 0.5, 0.75, 1])
+    assert [r.resid_min, r.resid_q1, r.resid_median, r.resid_q3, r.resid_max] == pytest.approx(list(qs), abs=1e-8)
