@@ -11,7 +11,7 @@ from panelspark.functions.text import key_lower_squish, key_upper, key_upper_tri
 
 NBSP, MINUS = "\u00a0", "\u2212"
 
-# (input, european, accounting, mixed-locale)
+# Made-up cells, many deliberately malformed: (input, european, accounting, mixed-locale).
 NUMBER_CASES = [
     ("1.234,56", 1234.56, 1234.56, 1234.56),
     ("1,234.56", 1.23456, 1.23456, 1234.56),
