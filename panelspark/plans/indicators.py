@@ -127,11 +127,16 @@ def load_result(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cost_features_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cost_features(cost_by_name(cost_long(load_cost(spark, tables_dir))))
+    """Cost features from the wide table.  Cells are partitioned by name once:
+    the per-(name, year) sum and the per-name window then need no further
+    exchange.  A name-year holds one row per label that carries the name, so
+    map-side partial sums would not reduce anything."""
+    return cost_features(cost_by_name(cost_long(load_cost(spark, tables_dir)).repartition("name")))
 
 
 def surplus_features_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return surplus_features(result_by_name(result_long(load_result(spark, tables_dir))))
+    """Surplus features, partitioned by name once as in :func:`cost_features_frame`."""
+    return surplus_features(result_by_name(result_long(load_result(spark, tables_dir)).repartition("name")))
 
 
 # ---------------------------------------------------------------- jobs
