@@ -62,3 +62,13 @@ def test_typed_invoices_are_partitioned_by_year(spark, sf001):
     plan = typed.where("year = 2019")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan
     assert typed.count() == read_table(spark, sf001, "staffing_invoices").count()
+
+
+def test_command_line_runs_a_job(spark, sf001, capsys):
+    from panelspark.__main__ import available_jobs, main
+    assert {"market_share", "loyalty_panel", "study_estimates"} <= set(available_jobs())
+    out = _folder(spark) + "/shares"
+    assert main(["market_share", sf001, "--output", out]) == 0
+    assert spark.read.parquet(out).count() == invoices.market_share_job(spark, sf001).count()
+    assert main(["--list"]) == 0
+    assert "loyalty_panel" in capsys.readouterr().out
