@@ -182,6 +182,38 @@ def supplier_retention(shares: DataFrame) -> DataFrame:
     )
 
 
+def merged_buyer_spend(lines: DataFrame, merged_from: int = 2020) -> DataFrame:
+    """Staffing spend per merged municipality code and year, absorbed buyers included.
+
+    Lines billed before a merger to an absorbed municipality carry its old code
+    in ``original_municipality_id`` and the merged code in
+    ``new_municipality_id``.  Grouping by the new code keeps their spend with
+    the municipality that exists today.  ``buyer`` names the code: the buyer
+    text written most often on its lines from ``merged_from`` on (ties to the
+    smallest text), null when it has none.  Both groupings aggregate map-side
+    before the shuffle, so a large municipality is reduced before it meets in
+    one task.
+    """
+    amount, _ = invoice_amounts()
+    year = year_from_text(F.col("year"))
+    base = lines.select(
+        F.col("new_municipality_id").alias("municipality_id"), year.alias("year"), "municipality",
+        (F.col("original_municipality_id") != F.col("new_municipality_id")).alias("_absorbed"),
+        "original_municipality_id", amount.alias("_amount"),
+    )
+    names = base.where(F.col("year") >= merged_from).groupBy("municipality_id", "municipality") \
+        .agg(F.count(F.lit(1)).alias("_n")) \
+        .groupBy("municipality_id").agg(F.min(F.struct(-F.col("_n"), F.col("municipality"))).alias("_pick")) \
+        .select("municipality_id", F.col("_pick.municipality").alias("buyer"))
+    spend = base.groupBy("municipality_id", "year").agg(
+        F.coalesce(F.sum("_amount"), F.lit(0.0)).alias("spend"),
+        F.coalesce(F.sum(F.when(F.col("_absorbed"), F.col("_amount"))), F.lit(0.0)).alias("absorbed_spend"),
+        F.count_distinct("original_municipality_id").alias("n_billed_codes"),
+    )
+    return spend.join(names, "municipality_id", "left").select(
+        "municipality_id", "buyer", "year", "spend", "absorbed_spend", "n_billed_codes")
+
+
 def county_market_share(lines: DataFrame) -> DataFrame:
     """Supplier revenue and unrounded share within each county and year."""
     revenue = revenue_by(lines, ["county", "year", "name"])
@@ -276,6 +308,10 @@ def supplier_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return supplier_retention(market_share(staffing_lines(load_invoices(spark, tables_dir))))
 
 
+def merged_buyer_spend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return merged_buyer_spend(staffing_lines(load_invoices(spark, tables_dir)))
+
+
 def county_market_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return county_market_share(staffing_lines(load_invoices(spark, tables_dir)))
 

@@ -42,6 +42,20 @@ FROM (SELECT name, year, COUNT(*) FILTER (WHERE now AND NOT before) AS won,
              COUNT(*) FILTER (WHERE before AND NOT now) AS lost, COUNT(*) FILTER (WHERE now AND before) AS kept
       FROM pairs GROUP BY ALL)""")
 
+MERGED_BUYER_SPEND_SQL = _with(staffing_ctes() + f""",
+base AS (SELECT new_municipality_id AS municipality_id, {year_int('year')} AS year, municipality,
+                original_municipality_id <> new_municipality_id AS absorbed, original_municipality_id, amount
+         FROM staffing),
+names AS (SELECT municipality_id, municipality AS buyer FROM (
+            SELECT municipality_id, municipality, COUNT(*) AS n FROM base WHERE year >= 2020 GROUP BY ALL)
+          QUALIFY row_number() OVER (PARTITION BY municipality_id ORDER BY n DESC, municipality) = 1),
+spend AS (SELECT municipality_id, year, COALESCE(SUM(amount), 0.0) AS spend,
+                 COALESCE(SUM(amount) FILTER (WHERE absorbed), 0.0) AS absorbed_spend,
+                 COUNT(DISTINCT original_municipality_id) AS n_billed_codes
+          FROM base GROUP BY ALL)""", """
+SELECT s.municipality_id, n.buyer, s.year, s.spend, s.absorbed_spend, s.n_billed_codes
+FROM spend s LEFT JOIN names n ON n.municipality_id = s.municipality_id""")
+
 MARKET_SHARE_REPORT_SQL = _with(market_share_ctes(), """
 SELECT * FROM market_share ORDER BY year, municipality, market_share DESC NULLS LAST, name""")
 
@@ -288,6 +302,7 @@ STATEMENTS = {
     "watchlist_shares": WATCHLIST_SHARES_SQL,
     "market_share_report": MARKET_SHARE_REPORT_SQL,
     "supplier_retention": SUPPLIER_RETENTION_SQL,
+    "merged_buyer_spend": MERGED_BUYER_SPEND_SQL,
     "staffing_lines": STAFFING_LINES_SQL,
     "clean_mixed_locale_amounts": CLEAN_MIXED_LOCALE_AMOUNTS_SQL,
     "invoice_ingest": INVOICE_INGEST_SQL,

@@ -136,3 +136,26 @@ def test_repeat_audit(spark):
     schema = ", ".join(f"{c} string" for c in EXPORT_COLUMNS) + ", extracted_at timestamp_ntz"
     got = {r.year: tuple(r)[1:] for r in repeat_audit(spark.createDataFrame(rows, schema)).collect()}
     assert got == {2018: (4, 2, 1, 1, 1, 200.0), 2019: (3, 1, 2, 0, 0, 0.0)}
+
+
+def test_merged_buyer_spend(spark):
+    import datetime as dt
+
+    from panelspark.plans.invoices import EXPORT_COLUMNS, merged_buyer_spend
+
+    def line(year, original, new, buyer, revenue):
+        values = {c: None for c in EXPORT_COLUMNS}
+        values.update(year=year, original_municipality_id=original, new_municipality_id=new,
+                      municipality=buyer, revenue=revenue, main_area="Bemanning", name="S")
+        return (*[values[c] for c in EXPORT_COLUMNS], dt.datetime(2020, 1, 1))
+
+    # made-up merger: codes 0101 and 0102 merged into 3001 in 2020
+    rows = [line("2019", "0101", "3001", "ALFA", "100"), line("2019", "0102", "3001", "BETA", "50"),
+            line("2019", "3001", "3001", "ALFA", "1"), line("2020", "3001", "3001", "ALFA-BETA", "200"),
+            line("2021", "3001", "3001", "ALFA-BETA", "kr 10"), line("2021", "3001", "3001", "Alfa-Beta", "5"),
+            line("2018", "0200", "0200", "GAMMA", "7")]
+    schema = ", ".join(f"{c} string" for c in EXPORT_COLUMNS) + ", extracted_at timestamp_ntz"
+    got = {(r.municipality_id, r.year): tuple(r) for r in merged_buyer_spend(spark.createDataFrame(rows, schema)).collect()}
+    assert got[("3001", 2019)] == ("3001", "ALFA-BETA", 2019, 151.0, 150.0, 3)
+    assert got[("3001", 2021)] == ("3001", "ALFA-BETA", 2021, 15.0, 0.0, 1)
+    assert got[("0200", 2018)] == ("0200", None, 2018, 7.0, 0.0, 1)

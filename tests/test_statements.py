@@ -14,6 +14,7 @@ JOBS = {
     "watchlist_shares": invoices.watchlist_shares_job,
     "market_share_report": invoices.market_share_report_job,
     "supplier_retention": invoices.supplier_retention_job,
+    "merged_buyer_spend": invoices.merged_buyer_spend_job,
     "staffing_lines": invoices.staffing_lines_job,
     "clean_mixed_locale_amounts": invoices.clean_amounts_job,
     "invoice_ingest": invoices.invoice_ingest_job,
