@@ -16,8 +16,9 @@ from panelspark.functions.text import trim_unicode
 
 
 def finite(c: Column) -> Column:
-    """Null for NaN and +/-infinity, the value otherwise."""
-    return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
+    """Null for NaN and +/-infinity, the value otherwise (Spark orders NaN
+    above infinity, so one comparison rejects all three)."""
+    return F.when(F.abs(c) < F.lit(float("inf")), c)
 
 
 def clamp01(c: Column) -> Column:
