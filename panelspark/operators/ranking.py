@@ -56,19 +56,23 @@ def _sorts_after(order: Sequence[tuple[str, bool]], boundary: tuple) -> Column:
 
 
 def number_rows(df: DataFrame, order: Sequence[tuple[str, bool]], name: str = "row_number",
-                single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                single_task_rows: int = SINGLE_TASK_ROWS, count: int | None = None,
+                materialized: bool = False) -> DataFrame:
     """Add ``name`` = 1..n in the order of ``order`` (``(column, descending)`` pairs).
 
     Equal sort keys get distinct numbers in an unspecified order, so callers add
-    a tie-breaking column when the numbering must be unique.
+    a tie-breaking column when the numbering must be unique.  ``count`` saves
+    the counting job when the caller knows the row count; ``materialized``
+    says ``df`` is already checkpointed or saved, so it is read as is.
     """
     sort_cols = _sort_columns(order)
-    n = df.count()
+    n = df.count() if count is None else count
     if n <= single_task_rows:
         return df.withColumn(name, F.row_number().over(Window.orderBy(*sort_cols)))
 
-    ensure_checkpoint_dir(df.sparkSession)
-    df = df.checkpoint(eager=True)
+    if not materialized:
+        ensure_checkpoint_dir(df.sparkSession)
+        df = df.checkpoint(eager=True)
     n_buckets = max(2, math.ceil(2 * n / single_task_rows))
     target = min(200_000, 50 * n_buckets)
     cols = [c for c, _ in order]
@@ -118,7 +122,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     # buckets; the checkpoint fixes its values so recomputation sees the same ids.
     ensure_checkpoint_dir(df.sparkSession)
     values = values.withColumn("_tie", F.monotonically_increasing_id()).checkpoint(eager=True)
-    ranked = number_rows(values, [("_v", False), ("_tie", False)], "_pos", single_task_rows)
+    ranked = number_rows(values, [("_v", False), ("_tie", False)], "_pos", single_task_rows,
+                         count=n, materialized=True)
     picked = dict(ranked.where(F.col("_pos").isin(needed)).select("_pos", "_v").collect())
     out = []
     for h in positions:
