@@ -22,6 +22,7 @@ from panelspark.sources.tables import read_table
 
 SHARD_DIGESTS = 20_000
 LOOKUP_ROWS = 100_000
+_NO_ID = -2 ** 63
 _INDEX = "shard int, levels array<int>, taken binary, digests binary, keep_ids array<bigint>, copies array<bigint>"
 _FOUND = "row struct<doc_id:bigint,digest:binary>, keep_id bigint, group_size bigint, known boolean"
 
@@ -87,7 +88,7 @@ def build_index(rows: DataFrame, shards: int) -> DataFrame:
                              "copies": [group["copies"].to_numpy()[order]]})
 
     # rows are summed per digest before the shuffle, so a text with millions of copies costs one row a task
-    distinct = rows.groupBy("digest").agg(F.coalesce(F.min("doc_id"), F.lit(-1)).alias("keep_id"), F.count(F.lit(1)).alias("copies"))
+    distinct = rows.groupBy("digest").agg(F.coalesce(F.min("doc_id"), F.lit(_NO_ID)).alias("keep_id"), F.count(F.lit(1)).alias("copies"))
     return distinct.withColumn("shard", _shard(shards)).groupBy("shard").applyInPandas(pack, _INDEX)
 
 
@@ -105,7 +106,7 @@ def look_up(rows: DataFrame, index: DataFrame, shards: int) -> DataFrame:
 
     def match(group: pd.DataFrame, slots: pd.DataFrame) -> pd.DataFrame:
         digests = np.frombuffer(b"".join(group["digest"]), np.uint8).reshape(-1, 32)
-        out = pd.DataFrame({"row": group[["doc_id", "digest"]].to_dict("records"), "keep_id": None, "group_size": 0, "known": False})
+        out = pd.DataFrame({"row": group[["doc_id", "digest"]].to_dict("records"), "keep_id": _NO_ID, "group_size": 0, "known": False})
         if len(slots) and len(group) and slots["levels"].iloc[0] is not None:
             s = slots.iloc[0]
             taken = np.unpackbits(np.frombuffer(s["taken"], np.uint8), count=int(sum(s["levels"]))).astype(bool)
@@ -113,12 +114,12 @@ def look_up(rows: DataFrame, index: DataFrame, shards: int) -> DataFrame:
             held = np.frombuffer(s["digests"], np.uint8).reshape(-1, 32)
             known = (at >= 0) & (held[at] == digests).all(axis=1)
             out["known"] = known
-            out["keep_id"] = np.where(known, np.asarray(s["keep_ids"])[at], -1)
+            out["keep_id"] = np.where(known, np.asarray(s["keep_ids"])[at], _NO_ID)
             out["group_size"] = np.where(known, np.asarray(s["copies"])[at], 0)
         return out
 
     found = dealt.groupBy("shard", "piece").cogroup(copies.groupBy("of_shard", "of_piece")).applyInPandas(match, _FOUND)
-    return found.select("row.*", F.when(F.col("keep_id") >= 0, F.col("keep_id")).alias("keep_id"), "group_size", "known")
+    return found.select("row.*", F.when(F.col("known") & (F.col("keep_id") != _NO_ID), F.col("keep_id")).alias("keep_id"), "group_size", "known")
 
 
 def deduplicate(docs: DataFrame, history: DataFrame | None = None) -> DataFrame:
