@@ -8,7 +8,7 @@ similarity of two sets.  Candidates far below the threshold go; the others are
 confirmed on their full sets.
 
 Sets that are equal are represented by one document.  To avoid all pairs in a
-large bucket, every member is first compared with one leader per bucket only.
+large bucket, every member is first compared with a few of its buckets' leaders.
 Afterwards a bucket's members outside its largest component are compared with
 all of the bucket, so no link between two components is missed.
 """
@@ -32,6 +32,8 @@ HASHES, ROWS, BITS = 128, 4, 4
 # estimates of a pair at the threshold fall below this once in about 100,000 cases
 LEAST_ESTIMATE = 0.58
 LEADER_ROWS = 500
+#: Leaders that a member is compared with at first; what they miss is found among open buckets.
+LEADERS = 8
 _NIBBLES = 0x1111111111111111
 _SIGNATURE = "doc_id bigint, n_shingles bigint, set_hash binary, low_bits array<bigint>, bands array<bigint>"
 
@@ -148,7 +150,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signs = alike.select("node", "low_bits")
     texts = staged(docs.join(shared.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
                    .dropDuplicates(["doc_id"]), "texts")
-    first = (shared.filter("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
+    own_leaders = F.slice(F.array_sort(F.collect_set("leader")), 1, LEADERS)
+    first = (shared.filter("node <> leader").groupBy("node").agg(own_leaders.alias("leaders"))
+             .select(F.explode("leaders").alias("a"), F.col("node").alias("b"))
              .join(signs.select(F.col("node").alias("a"), F.col("low_bits").alias("bits_a")), "a")
              .join(signs.select(F.col("node").alias("b"), F.col("low_bits").alias("bits_b")), "b")
              .filter(estimate("bits_a", "bits_b") >= LEAST_ESTIMATE).select("a", "b"))
