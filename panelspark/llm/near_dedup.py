@@ -9,8 +9,9 @@ confirmed on their full sets.
 
 Sets that are equal are represented by one document.  To avoid all pairs in a
 large bucket, every member is first compared with a few of its buckets' leaders.
-Afterwards a bucket's members outside its largest component are compared with
-all of the bucket, so no link between two components is missed.
+Members outside their bucket's largest component then meet other members of it,
+one a turn.  The few still outside are compared with all of the bucket, so no
+link between two components is missed.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ LEAST_ESTIMATE = 0.58
 LEADER_ROWS = 500
 #: Leaders that a member is compared with at first; what they miss is found among open buckets.
 LEADERS = 8
+#: Times that members outside a bucket's largest component meet one more of its members before they meet all.
+TURNS = 2
 _NIBBLES = 0x1111111111111111
 _SIGNATURE = "doc_id bigint, n_shingles bigint, set_hash binary, low_bits array<bigint>, bands array<bigint>"
 
@@ -157,17 +160,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
              .join(signs.select(F.col("node").alias("b"), F.col("low_bits").alias("bits_b")), "b")
              .filter(estimate("bits_a", "bits_b") >= LEAST_ESTIMATE).select("a", "b"))
     links = staged(confirmed(first, texts), "links")
-    placed = staged(components(links), "components")
-    members = shared.join(placed, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    sizes = members.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
-    largest = (sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("kinds"))
-               .filter("kinds > 1").drop("kinds"))
-    open_members = staged(members.join(largest, "band").join(signs, "node"), "open-bands")
-    rest = _candidates(open_members.filter("component <> largest"), open_members, F.expr("of_a <> of_b"))
-    rest = staged(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    if not rest.isEmpty():
-        links = staged(links.union(confirmed(rest, texts)), "links")
+    for turn in range(TURNS + 1):
         placed = staged(components(links), "components")
+        members = shared.join(placed, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        sizes = members.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
+        largest = (sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("kinds"))
+                   .filter("kinds > 1").drop("kinds"))
+        open_members = staged(members.join(largest, "band").join(signs, "node").select("band", "node", "component", "largest", "low_bits"), "open-bands")
+        against = open_members
+        if turn < TURNS:
+            one = F.min_by(F.struct("node", "component", "low_bits"), F.xxhash64("node", F.lit(turn)))
+            against = open_members.filter("component = largest").groupBy("band").agg(one.alias("one")).select("band", "one.*")
+        rest = _candidates(open_members.filter("component <> largest"), against, F.expr("of_a <> of_b"))
+        rest = staged(rest.select(F.greatest("a", "b").alias("b"), F.least("a", "b").alias("a")).distinct(), "pairs")
+        if not rest.isEmpty():
+            links = staged(links.union(confirmed(rest, texts)), "links")
+            placed = staged(components(links), "components") if turn == TURNS else placed
     of_set = alike.select("set_hash", "node").join(placed, "node", "left").select(
         "set_hash", F.coalesce("component", "node").alias("component"))
     return (signed.select("doc_id", "n_shingles", "set_hash").join(of_set, "set_hash", "left")
