@@ -1,98 +1,40 @@
 """Global row numbers and exact order statistics without a single-task sort.
 
-``row_number()`` over a window with no partition moves every row into one
-task.  :func:`number_rows` keeps that plan only when a count proves the input
-small; otherwise it samples split points, assigns each row a range bucket with
-literal comparisons (deterministic, so recomputation after a lost executor gives
-the same buckets), counts rows per bucket, and numbers rows inside each bucket
-with a window partitioned by bucket plus the bucket's offset.  Only the sample
-and one count per bucket reach the driver.
+``row_number()`` over a window with no partition moves every row into one task.
+:func:`number_rows` range-partitions the rows instead, numbers each partition
+and adds the count of all rows before it.  Spark samples the split points; only
+one count per partition reaches the driver.
 """
 
 from __future__ import annotations
 
-import functools
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.session import ensure_checkpoint_dir
 
-# Largest input numbered by one task; a count must prove the input is smaller.
-SINGLE_TASK_ROWS = 2_000_000
 
+def number_rows(df: DataFrame, order: Sequence[tuple[str, bool]], name: str = "row_number") -> DataFrame:
+    """Add ``name`` = 1..n in the order of ``order`` (``(column, descending)`` pairs), nulls last.
 
-def _sort_columns(order: Sequence[tuple[str, bool]]) -> list[Column]:
-    return [F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_last() for c, desc in order]
-
-
-def _compare(order: Sequence[tuple[str, bool]], a: tuple, b: tuple) -> int:
-    for (_, desc), x, y in zip(order, a, b):
-        if x == y:
-            continue
-        if x is None:
-            return 1
-        if y is None:
-            return -1
-        lt = x < y
-        return (1 if lt else -1) if desc else (-1 if lt else 1)
-    return 0
-
-
-def _sorts_after(order: Sequence[tuple[str, bool]], boundary: tuple) -> Column:
-    """True when a row sorts strictly after ``boundary`` (nulls last)."""
-    expr: Column | None = None
-    for (c, desc), v in reversed(list(zip(order, boundary))):
-        col = F.col(c)
-        if v is None:
-            gt, eq = F.lit(False), col.isNull()
-        else:
-            gt = col.isNull() | (col < F.lit(v) if desc else col > F.lit(v))
-            eq = F.coalesce(col == F.lit(v), F.lit(False))
-        expr = gt if expr is None else (gt | (eq & expr))
-    return expr
-
-
-def number_rows(df: DataFrame, order: Sequence[tuple[str, bool]], name: str = "row_number",
-                single_task_rows: int = SINGLE_TASK_ROWS, count: int | None = None,
-                materialized: bool = False) -> DataFrame:
-    """Add ``name`` = 1..n in the order of ``order`` (``(column, descending)`` pairs).
-
-    Equal sort keys get distinct numbers in an unspecified order, so callers add
-    a tie-breaking column when the numbering must be unique.  ``count`` saves
-    the counting job when the caller knows the row count; ``materialized``
-    says ``df`` is already checkpointed or saved, so it is read as is.
+    Equal sort keys get distinct numbers in an unspecified order and share a
+    partition, so callers add a tie-breaking column.  The rows are checkpointed
+    with their partition number, so a lost executor cannot renumber them.
     """
-    sort_cols = _sort_columns(order)
-    n = df.count() if count is None else count
-    if n <= single_task_rows:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*sort_cols)))
-
-    if not materialized:
-        ensure_checkpoint_dir(df.sparkSession)
-        df = df.checkpoint(eager=True)
-    n_buckets = max(2, math.ceil(2 * n / single_task_rows))
-    target = min(200_000, 50 * n_buckets)
-    cols = [c for c, _ in order]
-    sample = [tuple(r) for r in df.select(*cols).sample(False, min(1.0, 1.2 * target / n), seed=7).collect()]
-    sample.sort(key=functools.cmp_to_key(lambda a, b: _compare(order, a, b)))
-    bounds = []
-    for i in range(1, n_buckets):
-        b = sample[min(len(sample) - 1, i * len(sample) // n_buckets)]
-        if not bounds or _compare(order, bounds[-1], b) < 0:
-            bounds.append(b)
-    bucket = sum((_sorts_after(order, b).cast("int") for b in bounds), F.lit(0))
-    bucketed = df.withColumn("_bucket", bucket)
-    counts = sorted((r["_bucket"], r["count"]) for r in bucketed.groupBy("_bucket").count().collect())
-    offsets, running = [], 0
-    for b, cnt in counts:
-        offsets.extend([F.lit(b), F.lit(running)])
-        running += cnt
-    offset = F.create_map(*offsets)[F.col("_bucket")]
-    w = Window.partitionBy("_bucket").orderBy(*sort_cols)
-    return bucketed.withColumn(name, (F.row_number().over(w) + offset).cast("int")).drop("_bucket")
+    ensure_checkpoint_dir(df.sparkSession)
+    sort_cols = [F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_last() for c, desc in order]
+    dealt = df.repartitionByRange(*sort_cols).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    offsets, before = [], 0
+    for part, count in sorted(map(tuple, dealt.groupBy("_part").count().collect())):
+        offsets.append((part, before))
+        before += count
+    starts = df.sparkSession.createDataFrame(offsets, "_part int, _before bigint")
+    within = F.row_number().over(Window.partitionBy("_part").orderBy(*sort_cols))
+    return (dealt.withColumn(name, within).join(starts, "_part")
+            .select(*df.columns, (F.col(name) + F.col("_before")).cast("int").alias(name)))
 
 
 def rank_by_total(df: DataFrame, total: str, name_col: str, rank: str = "rank") -> DataFrame:
@@ -100,33 +42,18 @@ def rank_by_total(df: DataFrame, total: str, name_col: str, rank: str = "rank")
     return number_rows(df, [(total, True), (name_col, False)], rank)
 
 
-def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
-                    single_task_rows: int = SINGLE_TASK_ROWS) -> list[float | None]:
+def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float]) -> list[float | None]:
     """Quantiles of the non-null ``value`` by linear interpolation between order
-    statistics at position ``1 + p(N - 1)`` (the usual sample quantile).
-
-    Small inputs use Spark's exact ``percentile`` aggregate, whose buffer holds at
-    most one count per distinct value; larger ones number the rows with
-    :func:`number_rows` and fetch only the order statistics needed.
-    """
-    values = df.select(F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    n = values.count()
+    statistics at position ``1 + p(N - 1)`` (the usual sample quantile).  Only
+    the order statistics needed reach the driver."""
+    # a tie-breaker spreads a heavily repeated value over several partitions
+    values = (df.select(F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+              .withColumn("_tie", F.monotonically_increasing_id()))
+    ranked = number_rows(values, [("_v", False), ("_tie", False)], "_pos")
+    n = ranked.count()
     if n == 0:
         return [None for _ in probs]
-    if n <= single_task_rows:
-        got = values.agg(F.percentile(F.col("_v"), F.array(*[F.lit(float(p)) for p in probs]))).first()[0]
-        return [float(x) for x in got]
     positions = [1 + p * (n - 1) for p in probs]
     needed = sorted({k for h in positions for k in (math.floor(h), math.ceil(h))})
-    # A tie-breaker spreads a heavily repeated value over several range
-    # buckets; the checkpoint fixes its values so recomputation sees the same ids.
-    ensure_checkpoint_dir(df.sparkSession)
-    values = values.withColumn("_tie", F.monotonically_increasing_id()).checkpoint(eager=True)
-    ranked = number_rows(values, [("_v", False), ("_tie", False)], "_pos", single_task_rows,
-                         count=n, materialized=True)
-    picked = dict(ranked.where(F.col("_pos").isin(needed)).select("_pos", "_v").collect())
-    out = []
-    for h in positions:
-        lo, hi = math.floor(h), math.ceil(h)
-        out.append(picked[lo] + (h - lo) * (picked[hi] - picked[lo]))
-    return out
+    picked = dict(map(tuple, ranked.where(F.col("_pos").isin(needed)).select("_pos", "_v").collect()))
+    return [picked[math.floor(h)] + (h - math.floor(h)) * (picked[math.ceil(h)] - picked[math.floor(h)]) for h in positions]

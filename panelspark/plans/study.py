@@ -19,7 +19,7 @@ from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, S
 from panelspark.functions.text import key_lower_squish
 from panelspark.models.estimators import Fit, fit_statistics, hausman, random_fit, within_fit
 from panelspark.models.moments import PanelMoments, complete_rows, panel_moments
-from panelspark.operators.ranking import SINGLE_TASK_ROWS, exact_quantiles
+from panelspark.operators.ranking import exact_quantiles
 from panelspark.plans.indicators import cost_features_frame, surplus_features_frame
 from panelspark.plans.loyalty import analysis_sample, loyalty_panel_table, panel_from_lines, published_share_lines
 from panelspark.plans.population import load_population_long, name_keys
@@ -132,15 +132,8 @@ def residuals(sample: DataFrame, fit: Fit) -> DataFrame:
 
 def summary_frame(spark: SparkSession, sample: DataFrame, fit: Fit) -> DataFrame:
     resid = residuals(sample, fit)
-    if fit.n_obs <= SINGLE_TASK_ROWS:
-        probs = F.array(*[F.lit(p) for p in QUANTILE_PROBS])
-        row = resid.agg(F.sum(F.col("residual") * F.col("residual")).alias("rss"),
-                        F.percentile("residual", probs).alias("q")).first()
-        rss, qs = float(row["rss"] or 0.0), list(row["q"] or [None] * len(QUANTILE_PROBS))
-    else:
-        resid = resid.checkpoint(eager=True)
-        rss = float(resid.agg(F.sum(F.col("residual") * F.col("residual"))).first()[0])
-        qs = exact_quantiles(resid, "residual", QUANTILE_PROBS)
+    rss = float(resid.agg(F.sum(F.col("residual") * F.col("residual"))).first()[0] or 0.0)
+    qs = exact_quantiles(resid, "residual", QUANTILE_PROBS)
     fit = dataclasses.replace(fit, rss=rss)
     stats = fit_statistics(fit)
     return spark.createDataFrame([(

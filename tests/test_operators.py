@@ -12,35 +12,31 @@ from panelspark.operators.ranking import exact_quantiles, number_rows, rank_by_t
 from panelspark.operators.turnover import align_previous_period, entries_exits, share_turnover
 
 
-def test_rank_small_and_distributed_agree(spark):
+def test_ranks_with_many_ties(spark):
     rnd = random.Random(11)
     # made-up supplier names with many tied totals, including the hot value 0
     rows = [(f"s{i:04d}", float(rnd.choice([0, 0, 0, 1, 2, 3.5, rnd.randint(0, 50)]))) for i in range(3000)]
     df = spark.createDataFrame(rows, "name string, total double").repartition(7)
-    small = {r.name: r.rank for r in rank_by_total(df, "total", "name").collect()}
-    big = {r.name: r["rank"] for r in number_rows(df, [("total", True), ("name", False)], "rank",
-                                                 single_task_rows=200).collect()}
+    got = {r.name: r["rank"] for r in rank_by_total(df, "total", "name").collect()}
     expected = {n: i + 1 for i, (n, _) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))}
-    assert small == expected
-    assert big == expected
+    assert got == expected
 
 
 def test_number_rows_nulls_last_distributed(spark):
     rows = [(i, None if i % 5 == 0 else float(i % 17)) for i in range(500)]
     df = spark.createDataFrame(rows, "id int, v double")
-    got = number_rows(df, [("v", False), ("id", False)], "n", single_task_rows=50).orderBy("n").collect()
+    got = number_rows(df, [("v", False), ("id", False)], "n").orderBy("n").collect()
     assert [r.n for r in got] == list(range(1, 501))
     keys = [(r.v is None, r.v if r.v is not None else 0, r.id) for r in got]
     assert keys == sorted(keys)
 
 
-@pytest.mark.parametrize("single_task_rows", [10_000, 100])
-def test_exact_quantiles_match_numpy(spark, single_task_rows):
+def test_exact_quantiles_match_numpy(spark):
     rnd = np.random.default_rng(2)
     values = np.concatenate([rnd.normal(size=997), [5.0, 5.0, 5.0]])
     df = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "r double")
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
-    got = exact_quantiles(df, "r", probs, single_task_rows=single_task_rows)
+    got = exact_quantiles(df, "r", probs)
     assert got == pytest.approx(list(np.quantile(values, probs)), abs=1e-12)
 
 
@@ -127,4 +123,4 @@ def test_exact_quantiles_with_a_hot_value(spark):
     values = [0.0] * 700 + [float(i) for i in range(1, 301)]
     df = spark.createDataFrame([(v,) for v in values], "r double")
     probs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
-    assert exact_quantiles(df, "r", probs, single_task_rows=100) == pytest.approx(list(np.quantile(values, probs)))
+    assert exact_quantiles(df, "r", probs) == pytest.approx(list(np.quantile(values, probs)))
