@@ -16,7 +16,7 @@ was read, and ``'rejected'`` otherwise, so a load can be audited with a single
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from panelspark.functions._cols import as_col
@@ -94,12 +94,16 @@ def parse_mixed_locale_amount(raw: Column | str, repair: bool = False) -> tuple[
     marks); else a final dot plus 1-2 digits means decimal dot (commas are
     thousands marks); else every separator is dropped.  Spaces are only removed
     in the last branch, so ``'1 234,56'`` is rejected; ``repair=True`` removes
-    spaces in every branch instead.
+    spaces in every branch instead and also reads negatives written with U+2212
+    or in parentheses.
     """
     r = as_col(raw)
-    t = normalize_amount_text(r)
     if repair:
-        t = F.regexp_replace(t, " ", "")
+        t = F.regexp_replace(normalize_amount_text(F.translate(r, "\u2212", "-")), " ", "")
+        parenthesised = r.rlike(r"(?U)^[^0-9(]*\([^()]*[0-9][^()]*\)[^0-9)]*$")
+        t = F.when(parenthesised & ~t.startswith("-"), F.concat(F.lit("-"), t)).otherwise(t)
+    else:
+        t = normalize_amount_text(r)
     comma_decimal = t.rlike(r",[0-9]{1,2}$")
     dot_decimal = t.rlike(r"\.[0-9]{1,2}$")
     normalized = (
@@ -109,3 +113,20 @@ def parse_mixed_locale_amount(raw: Column | str, repair: bool = False) -> tuple[
     )
     value = plain_number(normalized, PLAIN_MINUS)
     return value, parse_status(r, value)
+
+
+def money_sum(amount: Column | str, over: WindowSpec | None = None) -> Column:
+    """Sum of amounts with at most two decimals, free of binary rounding; null when all are null.
+
+    Amounts are added as decimals, so ``0.1 + 0.2 - 0.3`` is exactly 0.  Those
+    from 10^13 on, which a double no longer holds to the hundredth, are added
+    as doubles.  ``over`` makes it a window sum.
+    """
+    a = as_col(amount)
+    in_hundredths = F.abs(a) < F.lit(1e13)
+    exact = F.sum(F.when(in_hundredths, a.try_cast("decimal(28,2)")))
+    large = F.sum(F.when(~in_hundredths, a))
+    if over is not None:
+        exact, large = exact.over(over), large.over(over)
+    exact = exact.cast("double")
+    return F.coalesce(exact + large, exact, large)

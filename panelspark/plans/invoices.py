@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelspark.functions.numbers import parse_mixed_locale_amount
+from panelspark.functions.numbers import money_sum, parse_mixed_locale_amount
 from panelspark.functions.text import key_upper_trim
 from panelspark.operators.ranking import rank_by_total
 from panelspark.operators.reshape import rename_by_position
@@ -52,8 +52,10 @@ def year_from_text(c: Column) -> Column:
 
 
 def load_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw export with its columns named by position."""
-    return rename_by_position(read_table(spark, tables_dir, "staffing_invoices"), EXPORT_COLUMNS)
+    """The raw export with its columns named by position, whatever its own headers say.
+
+    A file with fewer columns than the export has stops with an error."""
+    return rename_by_position(read_table(spark, tables_dir, "staffing_invoices"), (*EXPORT_COLUMNS, "extracted_at"))
 
 
 def staffing_lines(invoices: DataFrame, sector: str = STAFFING_SECTOR) -> DataFrame:
@@ -66,9 +68,9 @@ def invoice_amounts(repair: bool = False) -> tuple[Column, Column]:
     return parse_mixed_locale_amount(F.col("revenue"), repair=repair)
 
 
-def typed_invoices(invoices: DataFrame) -> DataFrame:
+def typed_invoices(invoices: DataFrame, repair: bool = False) -> DataFrame:
     """Typed, audited invoice lines: casts that fail give null, no line is dropped."""
-    amount, status = invoice_amounts()
+    amount, status = invoice_amounts(repair)
     num = F.col("num_invoices")
     return invoices.select(
         "name",
@@ -86,7 +88,7 @@ def revenue_audit(typed: DataFrame) -> DataFrame:
     """Lines and parsed sum per (year, amount_status)."""
     return typed.groupBy("year", "amount_status").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount_sum"),
+        F.coalesce(money_sum("amount"), F.lit(0.0)).alias("amount_sum"),
     )
 
 
@@ -99,30 +101,34 @@ def repeat_audit(invoices: DataFrame) -> DataFrame:
     ``repeat_amount`` is the parsed amount carried by every line beyond the
     first copy - what a per-line sum counts more than once.
 
-    Counting exports first lets map-side partial aggregation collapse identical
-    copies before the shuffle, so a pile of copies never meets in one task;
-    the second grouping runs on one row per export.
+    A line travels as the SHA-256 digest of its columns with its year and
+    amount, never with its long texts.  Counting exports first lets map-side
+    partial aggregation collapse identical copies before the shuffle, so a pile
+    of copies never meets in one task.
     """
-    per_export = invoices.groupBy(*EXPORT_COLUMNS, "extracted_at").agg(F.count(F.lit(1)).alias("_c"))
-    per_line = per_export.groupBy(*EXPORT_COLUMNS).agg(
-        F.sum("_c").alias("_n"), F.count(F.lit(1)).alias("_k"))
     amount, _ = invoice_amounts()
-    return per_line.select(year_from_text(F.col("year")).alias("year"), "_n", "_k", amount.alias("_amount")) \
-        .groupBy("year").agg(
-            F.sum("_n").alias("n_lines"),
-            F.count(F.lit(1)).alias("n_distinct_lines"),
-            (F.sum("_n") - F.sum("_k")).alias("exact_repeats"),
-            F.count(F.when(F.col("_k") > 1, 1)).alias("reexported_lines"),
-            F.sum(F.col("_k") - 1).alias("extra_exports"),
-            F.coalesce(F.sum(F.col("_amount") * (F.col("_n") - 1)), F.lit(0.0)).alias("repeat_amount"),
-        )
-
-
-def revenue_by(lines: DataFrame, grain: Sequence[str], with_lines: bool = False) -> DataFrame:
+    # JSON leaves nulls out, so a null and an empty text differ
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*EXPORT_COLUMNS)), 256))
+    lines = invoices.select(digest.alias("_line"), "extracted_at", year_from_text(F.col("year")).alias("year"),
+                            amount.alias("_amount"))
+    carried = [F.first(c).alias(c) for c in ("year", "_amount")]
+    per_export = lines.groupBy("_line", "extracted_at").agg(F.count(F.lit(1)).alias("_c"), *carried)
+    per_line = per_export.groupBy("_line").agg(F.sum("_c").alias("_n"), F.count(F.lit(1)).alias("_k"), *carried)
+    return per_line.groupBy("year").agg(
+        F.sum("_n").alias("n_lines"),
+        F.count(F.lit(1)).alias("n_distinct_lines"),
+        (F.sum("_n") - F.sum("_k")).alias("exact_repeats"),
+        F.count(F.when(F.col("_k") > 1, 1)).alias("reexported_lines"),
+        F.sum(F.col("_k") - 1).alias("extra_exports"),
+        F.coalesce(money_sum(F.col("_amount") * (F.col("_n") - 1)), F.lit(0.0)).alias("repeat_amount"),
+    )
+
+
+def revenue_by(lines: DataFrame, grain: Sequence[str], with_lines: bool = False, repair: bool = False) -> DataFrame:
     """Sum of parsed amounts per ``grain`` (texts exact, year as integer); 0 when none parsed."""
-    amount, _ = invoice_amounts()
+    amount, _ = invoice_amounts(repair)
     cols = [year_from_text(F.col(g)).alias(g) if g == "year" else F.col(g) for g in grain]
-    aggs = [F.coalesce(F.sum("_amount"), F.lit(0.0)).alias("revenue")]
+    aggs = [F.coalesce(money_sum("_amount"), F.lit(0.0)).alias("revenue")]
     if with_lines:
         aggs.append(F.count(F.lit(1)).alias("n_lines"))
     return lines.select(*cols, amount.alias("_amount")).groupBy(*grain).agg(*aggs)
@@ -136,7 +142,7 @@ def shares_within(revenue: DataFrame, group: Sequence[str], total_name: str, sha
     (one municipality-year, or one county-year) is one window partition of at
     most one row per supplier.  The share is null when the total is 0.
     """
-    total = F.sum("revenue").over(Window.partitionBy(*group))
+    total = money_sum("revenue", Window.partitionBy(*group))
     share = F.col("revenue") / F.col(total_name)
     if decimals is not None:
         share = F.bround(share, decimals)
@@ -145,11 +151,11 @@ def shares_within(revenue: DataFrame, group: Sequence[str], total_name: str, sha
     )
 
 
-def market_share(lines: DataFrame) -> DataFrame:
+def market_share(lines: DataFrame, repair: bool = False) -> DataFrame:
     """Supplier revenue, municipality-year total and share rounded to 4 decimals
     (ties to even).  Shares are not clamped, so negative amounts can push them
-    outside [0, 1]."""
-    revenue = revenue_by(lines, ["name", "year", "municipality"])
+    outside [0, 1].  ``repair`` reads more amounts (``parse_mixed_locale_amount``)."""
+    revenue = revenue_by(lines, ["name", "year", "municipality"], repair=repair)
     return shares_within(revenue, ["year", "municipality"], "total_revenue", "market_share", 4).select(
         *MARKET_SHARE_COLUMNS
     )
@@ -157,7 +163,7 @@ def market_share(lines: DataFrame) -> DataFrame:
 
 def supplier_ranking(shares: DataFrame) -> DataFrame:
     """All-time revenue per supplier name and its rank, ties broken by name."""
-    totals = shares.groupBy("name").agg(F.sum("revenue").alias("total_revenue"))
+    totals = shares.groupBy("name").agg(money_sum("revenue").alias("total_revenue"))
     return rank_by_total(totals, "total_revenue", "name").select("name", "total_revenue", "rank")
 
 
@@ -190,28 +196,27 @@ def merged_buyer_spend(lines: DataFrame, merged_from: int = 2020) -> DataFrame:
     ``new_municipality_id``.  Grouping by the new code keeps their spend with
     the municipality that exists today.  ``buyer`` names the code: the buyer
     text written most often on its lines from ``merged_from`` on (ties to the
-    smallest text), null when it has none.  Both groupings aggregate map-side
-    before the shuffle, so a large municipality is reduced before it meets in
-    one task.
+    smallest text), null when it has none.  The lines are read once and summed
+    per code, year and buyer text; what is left, a few rows per code, is dealt
+    by code and gives both the spend and the name.
     """
     amount, _ = invoice_amounts()
-    year = year_from_text(F.col("year"))
-    base = lines.select(
-        F.col("new_municipality_id").alias("municipality_id"), year.alias("year"), "municipality",
-        (F.col("original_municipality_id") != F.col("new_municipality_id")).alias("_absorbed"),
-        "original_municipality_id", amount.alias("_amount"),
-    )
-    names = base.where(F.col("year") >= merged_from).groupBy("municipality_id", "municipality") \
-        .agg(F.count(F.lit(1)).alias("_n")) \
-        .groupBy("municipality_id").agg(F.min(F.struct(-F.col("_n"), F.col("municipality"))).alias("_pick")) \
-        .select("municipality_id", F.col("_pick.municipality").alias("buyer"))
-    spend = base.groupBy("municipality_id", "year").agg(
-        F.coalesce(F.sum("_amount"), F.lit(0.0)).alias("spend"),
-        F.coalesce(F.sum(F.when(F.col("_absorbed"), F.col("_amount"))), F.lit(0.0)).alias("absorbed_spend"),
+    code, text = F.col("municipality_id"), F.col("municipality")
+    summed = lines.select(
+        F.col("new_municipality_id").alias("municipality_id"), year_from_text(F.col("year")).alias("year"),
+        "municipality", "original_municipality_id", amount.alias("_amount"),
+    ).groupBy("municipality_id", "year", "municipality", "original_municipality_id").agg(
+        F.count(F.lit(1)).alias("_n"), money_sum("_amount").alias("_amount")).repartition("municipality_id")
+    recent = F.sum(F.when(F.col("year") >= merged_from, F.col("_n"))).over(Window.partitionBy(code, text))
+    named = F.when(code.isNotNull() & F.col("_recent").isNotNull(), F.struct(-F.col("_recent"), text.alias("buyer")))
+    best = F.min(named).over(Window.partitionBy(code))
+    absorbed = F.when(F.col("original_municipality_id") != code, F.col("_amount"))
+    return summed.withColumn("_recent", recent).withColumn("_best", best).groupBy("municipality_id", "year").agg(
+        F.first("_best.buyer").alias("buyer"),
+        F.coalesce(money_sum("_amount"), F.lit(0.0)).alias("spend"),
+        F.coalesce(money_sum(absorbed), F.lit(0.0)).alias("absorbed_spend"),
         F.count_distinct("original_municipality_id").alias("n_billed_codes"),
-    )
-    return spend.join(names, "municipality_id", "left").select(
-        "municipality_id", "buyer", "year", "spend", "absorbed_spend", "n_billed_codes")
+    ).select("municipality_id", "buyer", "year", "spend", "absorbed_spend", "n_billed_codes")
 
 
 def county_market_share(lines: DataFrame) -> DataFrame:
@@ -240,7 +245,7 @@ def spend_per_capita(lines: DataFrame, population: DataFrame) -> DataFrame:
         key_upper_trim(F.col("municipality")).alias("municipality_key"),
         year_from_text(F.col("year")).alias("year"),
         amount.alias("_amount"),
-    ).groupBy("municipality_key", "year").agg(F.coalesce(F.sum("_amount"), F.lit(0.0)).alias("spend"))
+    ).groupBy("municipality_key", "year").agg(F.coalesce(money_sum("_amount"), F.lit(0.0)).alias("spend"))
     joined = population.join(spend, ["municipality_key", "year"], "left")
     return joined.select(
         "municipality_key", "year",
@@ -262,7 +267,7 @@ def staffing_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def invoice_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed invoice table, written to its stage folder and read back."""
     typed = typed_invoices(load_invoices(spark, tables_dir))
-    return save_and_reload(typed, stage_path(spark, tables_dir, "invoice_ingest", "invoices_typed"), partition_by="year")
+    return save_and_reload(typed, stage_path(spark, tables_dir, "invoice_ingest", "invoices_typed"))
 
 
 def invoice_revenue_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:

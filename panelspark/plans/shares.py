@@ -19,9 +19,9 @@ SHARE_LINE_COLUMNS = ("municipality", "revenue", "total_revenue", "market_share"
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column], payload: Sequence[str]) -> DataFrame:
     """One row per ``keys``: the row that is smallest by ``order``.
 
-    Written as ``min(struct(order..., payload...))`` so the pick is a hash
-    aggregate with map-side partial minimums - a heavily repeated key is
-    reduced before the shuffle, unlike a window that sorts all of its rows.
+    Written as ``min(struct(order..., payload...))`` so the pick has map-side
+    partial minimums - a heavily repeated key is reduced before the shuffle,
+    unlike in a window, which moves all of its rows to one task.
     """
     picked = F.min(F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(p) for p in payload]))
     return df.groupBy(*keys).agg(picked.alias("_first")).select(*keys, *[F.col(f"_first.{p}").alias(p) for p in payload])

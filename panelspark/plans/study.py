@@ -2,8 +2,7 @@
 year-effects and random-effects fits, the Hausman test and residual diagnostics.
 
 The model table is written to a stage folder and every fit reads it back, so
-the upstream jobs run once however many passes the fits make, and a rerun
-after a failure can start from the saved tables.
+the upstream jobs run once however many passes the fits make.
 """
 
 from __future__ import annotations
@@ -46,14 +45,18 @@ SUMMARY_SCHEMA = StructType([
 ])
 
 
-def model_table(sample: DataFrame, surplus: DataFrame, cost: DataFrame) -> DataFrame:
+def model_table(sample: DataFrame, surplus: DataFrame, cost: DataFrame, key: str | None = None) -> DataFrame:
     """Sample rows left-joined on (mun_key, year) to lagged surplus and absolute
-    cost change; rows without a cost change are dropped."""
+    cost change; rows without a cost change are dropped.
+
+    The key is the normalised municipality name, or else the column ``key``, such
+    as a municipality code, which all three tables must then have."""
+    own = F.col(key) if key else key_lower_squish(F.col("municipality"))
+    other = F.col(key or "mun_key").alias("mun_key")
     s = sample.select(
-        key_lower_squish(F.col("municipality")).alias("mun_key"), F.col("municipality").alias("mun_name"),
-        "year", "loyalty_adj", "log_num_suppliers")
-    joined = s.join(surplus.select("mun_key", "year", "surplus_lag1"), ["mun_key", "year"], "left") \
-        .join(cost.select("mun_key", "year", "hcpi_change"), ["mun_key", "year"], "left")
+        own.alias("mun_key"), F.col("municipality").alias("mun_name"), "year", "loyalty_adj", "log_num_suppliers")
+    joined = s.join(surplus.select(other, "year", "surplus_lag1"), ["mun_key", "year"], "left") \
+        .join(cost.select(other, "year", "hcpi_change"), ["mun_key", "year"], "left")
     return joined.where(F.col("hcpi_change").isNotNull()).select(*MODEL_COLUMNS)
 
 

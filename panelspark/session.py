@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -32,11 +33,14 @@ def stage_path(spark: SparkSession, tables_dir: str, job: str, table: str) -> st
     """Folder of one stage table of one job run on one input folder.
 
     The input folder is part of the path, so runs on different inputs never
-    replace each other's tables, while a rerun on the same inputs replaces
-    its earlier output."""
+    replace each other's tables.  A rerun on the same inputs replaces its earlier
+    output, so a result of the earlier run can no longer be read; to keep both,
+    give each run a name in the session setting ``spark.panelspark.run``."""
     inputs = tables_dir.rstrip("/")
     tag = f"{posixpath.basename(inputs)}-{hashlib.sha1(inputs.encode()).hexdigest()[:10]}"
-    return f"{shared_dir(spark)}/panelspark/{tag}/{job}/{table}"
+    run = spark.conf.get("spark.panelspark.run", "")
+    folder = f"{tag}/run-{quote(run, safe='')}" if run else tag
+    return f"{shared_dir(spark)}/panelspark/{folder}/{job}/{table}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

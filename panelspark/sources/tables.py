@@ -4,51 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-_EXPORT_TEXT_COLUMNS = (
-    "org_form", "name", "larger_companies", "year", "original_municipality_id", "new_municipality_id",
-    "municipality", "county_number", "county", "revenue", "num_invoices", "function_code", "account_code",
-    "ncode1", "regi_friv", "regi_vat", "main_area", "industry_text", "function_area", "account_name",
-    "original_municipality", "corporate_group", "org_number",
-)
-
-# Fixed schemas of the long input tables.  Reading with a schema skips the
-# footer-reading job of schema inference and pins the types every file must
-# have.  The wide year tables are read with inference: their year columns are
-# discovered from the headers.
-INPUT_SCHEMAS = {
-    "staffing_invoices": ", ".join(f"{c} STRING" for c in _EXPORT_TEXT_COLUMNS) + ", extracted_at TIMESTAMP_NTZ",
-    "supplier_shares": ("municipality STRING, year INT, name STRING, revenue DOUBLE, total_revenue DOUBLE, "
-                        "market_share STRING, share_pct STRING, src_line BIGINT"),
-    "council_seats": "election_year INT, municipality_name STRING, party_code STRING, seats INT",
+# Columns that the jobs need from the tables whose headers are fixed.  Invoices are
+# named by position, and the wide tables find their year columns from the headers.
+INPUT_COLUMNS = {
+    "supplier_shares": ("municipality", "year", "name", "revenue", "total_revenue", "market_share", "share_pct", "src_line"),
+    "council_seats": ("election_year", "municipality_name", "party_code", "seats"),
 }
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``, with the fixed schema when the table has one."""
-    path = f"{folder.rstrip('/')}/{name}.parquet"
-    schema = INPUT_SCHEMAS.get(name)
-    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    """Read ``<folder>/<name>.parquet``; stops with an error when a column of ``INPUT_COLUMNS`` is missing."""
+    table = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return table.select(*INPUT_COLUMNS[name]) if name in INPUT_COLUMNS else table
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+def write_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as Parquet at ``path``, replacing any earlier copy."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+    df.write.mode("overwrite").parquet(path)
 
 
-def save_and_reload(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def save_and_reload(df: DataFrame, path: str) -> DataFrame:
     """Write a stage result, then read it back in a new plan.
 
     Reading back cuts the lineage: later stages start from the saved files, so
     a lost executor costs a re-read of one table rather than a recomputation of
-    every upstream job, and a rerun can start from the saved stage.  With
-    ``partition_by`` the table is laid out in one folder per value, so readers
-    that filter on it skip the other folders; columns come back in their
-    original order and types.
+    every upstream job.
     """
-    write_table(df, path, partition_by)
+    write_table(df, path)
     # The schema is known, so the read skips the footer-reading inference job.
-    reread = df.sparkSession.read.schema(df.schema).parquet(path)
-    return reread.select(*df.columns) if partition_by else reread
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -2,20 +2,16 @@
 
 import uuid
 
-from pyspark.sql.types import StructType
-
 from panelspark.plans import invoices
 from panelspark.session import shared_dir, stage_path
 from panelspark.sources.csv import read_election_files, read_population_csv
-from panelspark.sources.tables import INPUT_SCHEMAS, read_table
+from panelspark.sources.tables import INPUT_COLUMNS, read_table
 
 
-def test_fixed_schemas_match_the_files(spark, data_root):
+def test_needed_columns_are_in_the_files(spark, data_root):
     for scale in ("sf0.01", "odd"):
-        for name, ddl in INPUT_SCHEMAS.items():
-            inferred = spark.read.parquet(str(data_root / scale / f"{name}.parquet")).schema
-            fixed = StructType.fromDDL(ddl)
-            assert [(f.name, f.dataType) for f in fixed] == [(f.name, f.dataType) for f in inferred], (scale, name)
+        for name, columns in INPUT_COLUMNS.items():
+            assert read_table(spark, str(data_root / scale), name).columns == list(columns), (scale, name)
 
 
 def test_table_roundtrip_replaces_earlier_copy(spark, sf001):
@@ -55,12 +51,10 @@ def test_semicolon_election_files(spark):
                           (2019, "Aa", "FrP", None)])
 
 
-def test_typed_invoices_are_partitioned_by_year(spark, sf001):
+def test_typed_invoices_keep_every_line(spark, sf001):
     typed = invoices.invoice_ingest_job(spark, sf001)
     assert [f.name for f in typed.schema][:3] == ["name", "year", "municipality"]
     assert typed.schema["year"].dataType.simpleString() == "int"
-    plan = typed.where("year = 2019")._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(year" in plan
     assert typed.count() == read_table(spark, sf001, "staffing_invoices").count()
 
 
