@@ -34,12 +34,12 @@ def number_rows(df: DataFrame, order: Sequence[tuple[str, bool]], name: str = "r
     starts = df.sparkSession.createDataFrame(offsets, "_part int, _before bigint")
     within = F.row_number().over(Window.partitionBy("_part").orderBy(*sort_cols))
     return (dealt.withColumn(name, within).join(starts, "_part")
-            .select(*df.columns, (F.col(name) + F.col("_before")).cast("int").alias(name)))
+            .select(*df.columns, (F.col(name) + F.col("_before")).alias(name)))
 
 
 def rank_by_total(df: DataFrame, total: str, name_col: str, rank: str = "rank") -> DataFrame:
     """1..n by ``total`` descending, equal totals by ``name_col`` ascending."""
-    return number_rows(df, [(total, True), (name_col, False)], rank)
+    return number_rows(df, [(total, True), (name_col, False)], rank).withColumn(rank, F.col(rank).cast("int"))
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float]) -> list[float | None]:

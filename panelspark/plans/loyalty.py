@@ -20,9 +20,10 @@ from panelspark.functions.shares import clamp01, finite, ratio_if_positive
 from panelspark.functions.text import key_upper_trim
 from panelspark.operators.panel import entity_window, first_difference, lag1, masked_by_activity
 from panelspark.plans.invoices import load_invoices, market_share, spend_per_capita, staffing_lines
-from panelspark.plans.population import keyed_population, load_population_long
+from panelspark.plans.population import keyed_population, load_population_long, population_long
 from panelspark.plans.shares import keep_first, keyed_share_lines, line_share, load_shares, SHARE_LINE_COLUMNS
 from panelspark.session import stage_path
+from panelspark.sources.csv import read_population_csv, read_share_csv
 from panelspark.sources.tables import save_and_reload
 
 KEY = "municipality_key"
@@ -147,6 +148,12 @@ def panel_from_lines(kept: DataFrame, population_long: DataFrame) -> DataFrame:
     return fill_and_mask(densify(yearly_features(kept), partitioned_population(population_long)))
 
 
+def panel_from_csv(spark: SparkSession, shares_path: str, population_path: str) -> DataFrame:
+    """The loyalty panel of published shares and a wide population export, both comma CSV files."""
+    return panel_from_lines(published_share_lines(read_share_csv(spark, shares_path)),
+                            population_long(read_population_csv(spark, population_path)))
+
+
 def analysis_sample(panel: DataFrame, min_obs: int = 2) -> DataFrame:
     """Rows with masked loyalty, for municipalities with at least ``min_obs`` of them."""
     n = F.count("loyalty_adj").over(Window.partitionBy("municipality"))

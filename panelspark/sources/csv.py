@@ -13,12 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelspark.operators.ranking import number_rows
+from panelspark.operators.reshape import year_columns
 
-def read_comma_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+
+def read_comma_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Comma-separated UTF-8 with a header row, ``"`` quoting and ``NA`` as null.
 
-    A byte-order mark before the first header and CRLF line ends are accepted;
-    the schema gives the column names, so the header text is not used.
+    A byte-order mark before the first header and CRLF line ends are accepted.
+    A schema names the columns by position; without one, the header names them
+    and every column is text.
     """
     return spark.read.csv(
         path,
@@ -34,14 +38,12 @@ def read_comma_csv(spark: SparkSession, path: str, schema: StructType | str) ->
 
 
 def read_semicolon_csv(spark: SparkSession, path: str, rename: Mapping[str, str] | None = None,
-                       casts: Mapping[str, str] | None = None,
-                       file_year_column: str | None = None) -> DataFrame:
+                       casts: Mapping[str, str] | None = None) -> DataFrame:
     """Semicolon-separated UTF-8, every column read as text.
 
     Header names keep their spaces until ``rename`` maps them; leading and
     trailing spaces of values are kept.  ``casts`` applies ``try_cast`` so a bad
-    value becomes null instead of failing the load.  With ``file_year_column``,
-    the four-digit year in each file's name is added as an integer column.
+    value becomes null instead of failing the load.
     """
     df = spark.read.csv(
         path,
@@ -55,9 +57,6 @@ def read_semicolon_csv(spark: SparkSession, path: str, rename: Mapping[str, str]
         inferSchema=False,
         mode="PERMISSIVE",
     )
-    if file_year_column:
-        year = F.regexp_extract(F.col("_metadata.file_name"), r"([0-9]{4})", 1)
-        df = df.withColumn(file_year_column, F.when(year != "", year).try_cast("int"))
     if rename:
         df = df.withColumnsRenamed(dict(rename))
     if casts:
@@ -69,23 +68,45 @@ def read_semicolon_csv(spark: SparkSession, path: str, rename: Mapping[str, str]
 ELECTION_HEADERS = {"Kommunenavn": "municipality_name", "Partikode": "party_code", "Antall mandater": "seats"}
 
 
-def population_schema(years: list[int], prefix: str = "X") -> StructType:
-    """``municipality STRING`` then one ``INT`` column per year."""
-    from pyspark.sql.types import IntegerType, StringType, StructField
-    return StructType([StructField("municipality", StringType())]
-                      + [StructField(f"{prefix}{y}", IntegerType()) for y in years])
+# Columns of the published supplier shares, in file order.
+SHARE_SCHEMA = ("municipality STRING, year INT, name STRING, revenue DOUBLE, total_revenue DOUBLE, "
+                "market_share STRING, share_pct STRING")
+
+
+def read_wide_csv(spark: SparkSession, path: str, cell_type: str = "string") -> DataFrame:
+    """Wide export: ``municipality``, then one column ``XYYYY`` per year named in the header.
+
+    Health cost and operating results keep their cells as text, for the number
+    parsers; a cell that is no ``cell_type`` becomes null."""
+    df = read_comma_csv(spark, path)
+    years = [F.col(f"`{c}`").try_cast(cell_type).alias(f"X{y}") for c, y in year_columns(df)]
+    return df.select(F.col(f"`{df.columns[0]}`").alias("municipality"), *years)
 
 
-def read_population_csv(spark: SparkSession, path: str, years: list[int]) -> DataFrame:
+def read_population_csv(spark: SparkSession, path: str) -> DataFrame:
     """Wide population export: name, then inhabitants per year."""
-    return read_comma_csv(spark, path, population_schema(years))
+    return read_wide_csv(spark, path, "int")
+
+
+def read_share_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Published supplier shares with ``src_line``, the line's place in file order (files by name).
+
+    Spark reads a large file in blocks and in no fixed order, so lines are
+    numbered by file, block and place in the block."""
+    place = {"_file": F.col("_metadata.file_path"), "_block": F.col("_metadata.file_block_start"),
+             "_at": F.monotonically_increasing_id()}
+    lines = read_comma_csv(spark, path, SHARE_SCHEMA).select("*", *[c.alias(n) for n, c in place.items()])
+    return number_rows(lines, [(n, False) for n in place], "src_line").drop(*place)
 
 
 def read_election_files(spark: SparkSession, path: str) -> DataFrame:
-    """Election result files laid out as ``<path>/election_year=YYYY/*.csv``.
+    """Election result files, one per election.
 
-    Spark's partition discovery turns the folder name into ``election_year``;
-    the spaced headers are renamed and seats cast with failures to null."""
+    The year comes from folders named ``election_year=YYYY``, else from the
+    first four digits in each file's name.  The spaced headers are renamed and
+    seats cast with failures to null."""
     df = read_semicolon_csv(spark, path, rename=ELECTION_HEADERS, casts={"seats": "int"})
-    return df.select(F.col("election_year").cast("int").alias("election_year"),
+    if "election_year" not in df.columns:
+        df = df.withColumn("election_year", F.regexp_extract(F.col("_metadata.file_name"), "[0-9]{4}", 0))
+    return df.select(F.col("election_year").try_cast("int").alias("election_year"),
                      "municipality_name", "party_code", "seats")

@@ -4,7 +4,7 @@ import uuid
 
 from panelspark.plans import invoices
 from panelspark.session import shared_dir, stage_path
-from panelspark.sources.csv import read_election_files, read_population_csv
+from panelspark.sources.csv import read_election_files, read_population_csv, read_share_csv
 from panelspark.sources.tables import INPUT_COLUMNS, read_table
 
 
@@ -36,7 +36,7 @@ def test_comma_csv_with_bom_crlf_and_na(spark):
             "Våler (Innlandet),0,5\r\n"
             "Unjárga - Nesseby,7,8")
     spark.createDataFrame([(text,)], "value string").coalesce(1).write.option("lineSep", "\r\n").text(path)
-    rows = {r.municipality: (r.X2017, r.X2018) for r in read_population_csv(spark, path, [2017, 2018]).collect()}
+    rows = {r.municipality: (r.X2017, r.X2018) for r in read_population_csv(spark, path).collect()}
     assert rows == {"Ås, kommune": (1, None), "Våler (Innlandet)": (0, 5), "Unjárga - Nesseby": (7, 8)}
 
 
@@ -51,6 +51,29 @@ def test_semicolon_election_files(spark):
                           (2019, "Aa", "FrP", None)])
 
 
+def test_election_files_with_the_year_in_their_name(spark, tmp_path):
+    for year, seats in ((2015, 3), (2019, 4)):
+        (tmp_path / f"valg_{year}.csv").write_text(f"Kommunenavn;Partikode;Antall mandater\nAa;H;{seats}\n")
+    got = sorted(tuple(r) for r in read_election_files(spark, f"file:{tmp_path}").collect())
+    assert got == [(2015, "Aa", "H", 3), (2019, "Aa", "H", 4)]
+
+
+def test_share_lines_keep_file_order_across_splits(spark, tmp_path):
+    names = [f"supplier {i * 7919 % 1000}" for i in range(1000)]
+    rows = [f"Aa,2019,{n},1.5,NA,0.5,NA" for n in names]
+    for at, part in enumerate((rows[:300], rows[300:])):
+        head = "municipality,year,name,revenue,total_revenue,market_share,share_pct"
+        (tmp_path / f"part-{at}.csv").write_text("\n".join([head, *part]) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+        lines = read_share_csv(spark, f"file:{tmp_path}").orderBy("src_line").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [r.name for r in lines] == names and [r.src_line for r in lines] == list(range(1, 1001))
+    assert tuple(lines[0])[:7] == ("Aa", 2019, "supplier 0", 1.5, None, "0.5", None)
+
+
 def test_typed_invoices_keep_every_line(spark, sf001):
     typed = invoices.invoice_ingest_job(spark, sf001)
     assert [f.name for f in typed.schema][:3] == ["name", "year", "municipality"]
