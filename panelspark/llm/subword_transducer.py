@@ -57,7 +57,7 @@ class Transducer:
             elif piece.type == kinds.UNKNOWN:
                 self.unknown = i
                 self.surface[i] = " ⁇ ".encode()
-        self.longest = max(map(len, self.ids), default=1)
+        self.prefixes = {piece[:n] for piece in self.ids for n in range(1, len(piece))}
         self.words: dict[str, bytes] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
 
@@ -80,35 +80,35 @@ class Transducer:
         return symbols
 
     def _follows(self, a: str, b: str) -> bool:
-        """Whether the merge machine has an arc from the state of piece ``a`` that emits ``b``."""
+        """Whether the merge machine has an arc from the state of piece ``a``, empty at the start, that emits ``b``."""
         known = self.pairs.get((a, b))
         if known is None:
             if len(self.pairs) >= CACHED_PAIRS:
                 self.pairs.clear()
-            known = self.pairs[a, b] = self._merged([*a, *b]) == [a, b]
+            known = self.pairs[a, b] = self._merged([*a, *b]) == ([a, b] if a else [b])
         return known
 
     def shortest_path(self, word: str) -> list[str]:
         """Pieces and single characters along the lattice's shortest path."""
-        ids, scores = self.ids, self.scores
-        best: list[tuple[float, str]] = [(0.0, "")]
-        for end in range(1, len(word) + 1):
-            found = (inf, "")
-            for start in range(max(0, end - self.longest), end):
+        ids, scores, prefixes, follows = self.ids, self.scores, self.prefixes, self._follows
+        best: list[tuple[float, str] | None] = [(0.0, ""), *[None] * len(word)]
+        for start in range(len(word)):
+            if best[start] is None:
+                continue
+            so_far, before = best[start]
+            for end in range(start + 1, len(word) + 1):
                 piece = word[start:end]
-                if best[start][0] == inf or (end - start > 1 and piece not in ids):
-                    continue
-                if self.merges:
-                    before = best[start][1]
-                    if self._follows(before, piece) if before else self._merged([*piece]) == [piece]:
-                        found = (0.0, piece)
-                        break
-                else:
-                    # a character without a piece costs more than any path of pieces
-                    weight = best[start][0] - scores.get(piece, -1e4)
-                    if weight < found[0]:
-                        found = (weight, piece)
-            best.append(found)
+                if piece in ids or end == start + 1:
+                    if self.merges:
+                        if best[end] is None and follows(before, piece):
+                            best[end] = (0.0, piece)
+                    else:
+                        # a character without a piece costs more than any path of pieces
+                        weight = so_far - scores.get(piece, -1e4)
+                        if best[end] is None or weight < best[end][0]:
+                            best[end] = (weight, piece)
+                if piece not in prefixes:
+                    break
         path, end = [], len(word)
         while end:
             path.append(best[end][1])

@@ -22,7 +22,7 @@ def test_merge_model_equals_the_library(texts):
 
 def test_unigram_weights_pick_the_likeliest_pieces():
     machine = Transducer(model_file())
-    machine.merges, machine.longest = False, 3
+    machine.merges, machine.prefixes = False, {"a", "ab", "b"}
     machine.scores = {"a": -1.0, "b": -1.0, "ab": -1.5, "abb": -3.1, "bb": -2.5}
     machine.ids = {p: i for i, p in enumerate(machine.scores)}
     assert machine.shortest_path("abb") == ["ab", "b"]
