@@ -159,9 +159,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
              .join(signs.select(F.col("node").alias("a"), F.col("low_bits").alias("bits_a")), "a")
              .join(signs.select(F.col("node").alias("b"), F.col("low_bits").alias("bits_b")), "b")
              .filter(estimate("bits_a", "bits_b") >= LEAST_ESTIMATE).select("a", "b"))
-    links = staged(confirmed(first, texts), "links")
+    placed = staged(components(confirmed(first, texts)), "components")
     for turn in range(TURNS + 1):
-        placed = staged(components(links), "components")
         members = shared.join(placed, "node", "left").withColumn("component", F.coalesce("component", "node"))
         sizes = members.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
         largest = (sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("kinds"))
@@ -173,9 +172,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             against = open_members.filter("component = largest").groupBy("band").agg(one.alias("one")).select("band", "one.*")
         rest = _candidates(open_members.filter("component <> largest"), against, F.expr("of_a <> of_b"))
         rest = staged(rest.select(F.greatest("a", "b").alias("b"), F.least("a", "b").alias("a")).distinct(), "pairs")
-        if not rest.isEmpty():
-            links = staged(links.union(confirmed(rest, texts)), "links")
-            placed = staged(components(links), "components") if turn == TURNS else placed
+        links = staged(confirmed(rest, texts), "links")
+        if not links.isEmpty():
+            known = placed.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            placed = staged(components(known.union(links)), "components")
     of_set = alike.select("set_hash", "node").join(placed, "node", "left").select(
         "set_hash", F.coalesce("component", "node").alias("component"))
     return (signed.select("doc_id", "n_shingles", "set_hash").join(of_set, "set_hash", "left")
