@@ -12,13 +12,16 @@ weighs 0 if merging the characters of ``a + b`` gives back exactly ``a, b``, and
 is missing otherwise.  One path is left, and it is the model's encoding.
 
 Pieces never join a character to a later space mark, so texts are composed word
-by word, and common words are remembered.
+by word.  Common words are remembered; the new ones of a batch are composed
+together, all lattices advancing by one character at a time.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 from math import inf
 
 import numpy as np
@@ -29,6 +32,11 @@ from panelspark.sources.tables import read_table
 
 SPACE = "▁"
 CACHED_WORDS, CACHED_PAIRS = 250_000, 1_000_000
+#: Words composed together, and the length from which a word is composed by itself.
+WORDS_AT_ONCE, LONG_WORD = 50_000, 500
+#: Remembered answers of the merge machine that whole batches look up, as a power of two.
+SLOT_BITS = 20
+_WORD = re.compile(f"{SPACE}*+[^{SPACE}]+|{SPACE}+")
 
 
 class Transducer:
@@ -60,6 +68,23 @@ class Transducer:
         self.prefixes = {piece[:n] for piece in self.ids for n in range(1, len(piece))}
         self.words: dict[str, bytes] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
+        self._compile_pieces()
+
+    def _compile_pieces(self) -> None:
+        """The piece machine as arrays: a transition is a state and a character class, sorted for binary search."""
+        states = {text: i for i, text in enumerate(sorted(self.prefixes | self.ids.keys()), 1)} | {"": 0}
+        letters = {text[-1] for text in states if text}
+        self.classes = np.zeros(0x110000, np.int64)
+        self.classes[[ord(c) for c in letters]] = np.arange(1, len(letters) + 1)
+        self.width = len(letters) + 1
+        moves = sorted((states[text[:-1]] * self.width + int(self.classes[ord(text[-1])]), i) for text, i in states.items() if text)
+        self.moves, self.targets = np.array(moves, np.int64).reshape(-1, 2).T.copy()
+        self.emits = np.full(len(states), -1)
+        self.emits[[states[text] for text in self.ids]] = list(self.ids.values())
+        self.texts = {i: text for text, i in self.ids.items()}
+        self.weights = np.zeros(len(self.surface))
+        self.weights[list(self.ids.values())] = [-self.scores[text] for text in self.ids]
+        self.slots, self.answers = np.full(1 << SLOT_BITS, -1), np.zeros(1 << SLOT_BITS, bool)
 
     def normalise(self, text: str) -> str:
         if self.squeeze:
@@ -115,37 +140,126 @@ class Transducer:
             end -= len(best[end][1])
         return path[::-1]
 
-    def _word_ids(self, word: str) -> bytes:
-        ids = []
-        for piece in self.shortest_path(word):
-            if piece in self.ids:
-                ids.append(self.ids[piece])
+    def _text_of(self, piece: int) -> str:
+        """Text of a piece; numbers from the end of the vocabulary on stand for single characters, -1 for the start."""
+        return "" if piece < 0 else self.texts[piece] if piece < len(self.surface) else chr(piece - len(self.surface))
+
+    def _follow(self, before: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """``_follows`` for arrays of piece numbers."""
+        keys = (before + 1) * (len(self.surface) + 0x110000) + pieces
+        slots = ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        known, answers = self.slots[slots] == keys, self.answers[slots]
+        new = np.flatnonzero(~known)
+        if len(new):
+            _, firsts, back = np.unique(keys[new], return_index=True, return_inverse=True)
+            firsts = new[firsts]
+            found = np.array([self._follows(self._text_of(a), self._text_of(b))
+                              for a, b in zip(before[firsts].tolist(), pieces[firsts].tolist())])
+            answers[new] = found[back]
+            # of keys that share a slot, the last one is remembered with its own answer
+            self.slots[slots[firsts]] = keys[firsts]
+            own = self.slots[slots[firsts]] == keys[firsts]
+            self.answers[slots[firsts][own]] = found[own]
+        return answers
+
+    def _arcs(self, codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and piece of every arc; a character without a piece is an arc of its own."""
+        classes = np.append(self.classes[codes], 0)
+        at, state, found = starts, np.zeros(len(starts), np.int64), []
+        depth = 0
+        while len(at):
+            keys = state * self.width + classes[at + depth]
+            places = np.minimum(np.searchsorted(self.moves, keys), len(self.moves) - 1)
+            moved = (self.moves[places] == keys) & (classes[at + depth] > 0)
+            next_state = np.where(moved, self.targets[places], 0)
+            pieces = np.where(moved, self.emits[next_state], -1)
+            depth += 1
+            if depth == 1:
+                pieces = np.where(pieces < 0, codes[at] + len(self.surface), pieces)
+            emitting = pieces >= 0
+            found.append((at[emitting], at[emitting] + depth, pieces[emitting]))
+            at, state = at[moved], next_state[moved]
+        return tuple(np.concatenate(part) for part in zip(*found))
+
+    def _paths(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Pieces along the shortest paths of all ``words``, one after the other, and the word of each piece.
+
+        Every word has one lattice node more than characters; the nodes of all words lie in one row."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        codes = np.frombuffer("\0".join([*words, ""]).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+        word = np.repeat(np.arange(len(words)), lengths + 1)
+        first = np.cumsum(lengths + 1) - lengths - 1
+        last = first + lengths
+        inner = np.ones(len(codes), bool)
+        inner[last] = False
+        codes[last] = 0x10FFFF  # a code without a character: no piece crosses the end of a word
+        start, end, piece = self._arcs(codes, np.flatnonzero(inner))
+        turn = start - first[word[start]]
+        order = np.argsort(turn, kind="stable")
+        start, end, piece = start[order], end[order], piece[order]
+        bounds = np.searchsorted(turn[order], np.arange(lengths.max() + 1))
+        cost, through, origin = np.full(len(codes), inf), np.full(len(codes), -1), np.full(len(codes), -1)
+        cost[first] = 0
+        for low, high in zip(bounds[:-1], bounds[1:]):
+            a, b, p = start[low:high], end[low:high], piece[low:high]
+            if self.merges:
+                use = np.flatnonzero((cost[a] < inf) & (cost[b] == inf))
+                use = use[self._follow(through[a[use]], p[use])]
+                weight = np.zeros(len(use))
+            else:
+                weight = cost[a] + np.where(p < len(self.weights), self.weights[np.minimum(p, len(self.weights) - 1)], 1e4)
+                use = np.flatnonzero(weight < cost[b])
+                weight = weight[use]
+            cost[b[use]], through[b[use]], origin[b[use]] = weight, p[use], a[use]
+        on_path, at = np.zeros(len(codes), bool), last
+        while len(at):
+            on_path[at] = True
+            at = origin[at]
+            at = at[origin[at] >= 0]
+        return through[on_path], word[on_path]
+
+    def _ids_of(self, pieces: list[int]) -> bytes:
+        """Packed ids of a path with characters that have no piece: their bytes, or one unknown id for a run."""
+        ids: list[int] = []
+        for piece in pieces:
+            if piece < len(self.surface):
+                ids.append(piece)
             elif self.bytes:
-                ids += [self.bytes[b] for b in piece.encode("utf-8", "replace")]
+                ids += [self.bytes[b] for b in self._text_of(piece).encode("utf-8", "replace")]
             elif not ids or ids[-1] != self.unknown:
                 ids.append(self.unknown)
-        packed = np.array(ids, "<i4").tobytes()
-        if len(self.words) < CACHED_WORDS:
-            self.words[word] = packed
-        return packed
+        return np.array(ids, "<i4").tobytes()
+
+    def compose(self, words: list[str]) -> dict[str, bytes]:
+        """Packed ids of each distinct word."""
+        composed = {}
+        for word in words:
+            if len(word) >= LONG_WORD:
+                composed[word] = self._ids_of([self.ids.get(p, len(self.surface) + ord(p[0])) for p in self.shortest_path(word)])
+        short = [word for word in words if len(word) < LONG_WORD]
+        for at in range(0, len(short), WORDS_AT_ONCE):
+            some = short[at:at + WORDS_AT_ONCE]
+            pieces, owner = self._paths(some)
+            ends = np.cumsum(np.bincount(owner, minlength=len(some))).tolist()
+            spelled = set(owner[pieces >= len(self.surface)].tolist())
+            packed, begin = pieces.astype("<i4").tobytes(), 0
+            for i, (word, end) in enumerate(zip(some, ends)):
+                composed[word] = self._ids_of(pieces[begin:end].tolist()) if i in spelled else packed[4 * begin:4 * end]
+                begin = end
+        return composed
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text; the empty text has none."""
+        split = [_WORD.findall(self.normalise(text)) for text in texts]
+        new = self.compose(list({word for words in split for word in words if word not in self.words}))
+        known = self.words
+        if len(known) + len(new) <= CACHED_WORDS:
+            known.update(new)
+            new = {}
+        return [np.frombuffer(b"".join([known.get(w) or new[w] for w in words]), "<i4") for words in split]
 
     def encode(self, text: str) -> np.ndarray:
-        """Ids of a text; the empty text has none."""
-        marked = self.normalise(text)
-        if not marked:
-            return np.zeros(0, np.int32)
-        first, *others = marked.split(SPACE)
-        words, run = [first] if first else [], 1
-        for word in others:  # empty parts stand between neighbouring space marks
-            if word:
-                words.append(SPACE * run + word)
-                run = 1
-            else:
-                run += 1
-        if run > 1:
-            words.append(SPACE * (run - 1))
-        known, compose = self.words.get, self._word_ids
-        return np.frombuffer(b"".join([known(w) or compose(w) for w in words]), "<i4")
+        return self.encode_all([text])[0]
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of a sequence of ids; invalid byte sequences become replacement characters."""
@@ -154,17 +268,23 @@ class Transducer:
         return text[1:] if self.prefix and text.startswith(" ") else text
 
 
+@lru_cache(maxsize=1)
+def _machine(model: bytes) -> Transducer:
+    """One machine for all tasks of a Python worker, with the words it remembers."""
+    return Transducer(model)
+
+
 def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """``doc_id, ids, decoded`` for every row of ``docs``, repeated and null ids included.
 
     ``decoded`` is the text that ``ids`` give back.  A null text counts as empty."""
 
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        machine = Transducer(model)
+        machine = _machine(model)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 some = batch.iloc[at:at + 500]
-                ids = [machine.encode(t or "") for t in some["text"]]
+                ids = machine.encode_all([t or "" for t in some["text"]])
                 yield pd.DataFrame({"doc_id": some["doc_id"].to_numpy(), "ids": ids, "decoded": [machine.decode(i) for i in ids]})
 
     return docs.select("doc_id", "text").mapInPandas(code, "doc_id bigint, ids array<int>, decoded string")

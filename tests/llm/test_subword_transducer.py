@@ -1,6 +1,7 @@
 import pyarrow.parquet as pq
 import pytest
 import sentencepiece
+from sentencepiece import sentencepiece_model_pb2
 
 from panelspark.llm.subword_transducer import Transducer, encode_documents, model_file
 
@@ -20,13 +21,26 @@ def test_merge_model_equals_the_library(texts):
         assert machine.decode(ids) == text.replace("▁", " ")
 
 
-def test_unigram_weights_pick_the_likeliest_pieces():
-    machine = Transducer(model_file())
-    machine.merges, machine.prefixes = False, {"a", "ab", "b"}
-    machine.scores = {"a": -1.0, "b": -1.0, "ab": -1.5, "abb": -3.1, "bb": -2.5}
-    machine.ids = {p: i for i, p in enumerate(machine.scores)}
+def unigram_model(pieces, with_bytes):
+    spec = sentencepiece_model_pb2.ModelProto()
+    spec.trainer_spec.model_type = 1
+    spec.trainer_spec.byte_fallback = with_bytes
+    spec.normalizer_spec.add_dummy_prefix = spec.normalizer_spec.remove_extra_whitespaces = False
+    spec.pieces.add(piece="<unk>", score=0, type=2)
+    for piece, score in pieces.items():
+        spec.pieces.add(piece=piece, score=score, type=1)
+    for byte in range(256 if with_bytes else 0):
+        spec.pieces.add(piece=f"<0x{byte:02X}>", score=0, type=6)
+    return spec.SerializeToString()
+
+
+@pytest.mark.parametrize("with_bytes", [True, False])
+def test_unigram_weights_pick_the_likeliest_pieces(with_bytes):
+    model = unigram_model({"▁": -2.0, "a": -1.0, "b": -1.1, "ab": -1.5, "abb": -3.1, "bb": -2.5, "▁a": -2.2}, with_bytes)
+    machine, library = Transducer(model), sentencepiece.SentencePieceProcessor(model_proto=model)
     assert machine.shortest_path("abb") == ["ab", "b"]
-    assert machine.shortest_path("bbq") in (["b", "b", "q"],)
+    for text in ["abb", "bbq", "abba ab  b", "qqab é aq", "abb" * 300]:
+        assert machine.encode(text).tolist() == library.encode(text), text[:80]
 
 
 def test_rows(spark, texts):
