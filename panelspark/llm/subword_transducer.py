@@ -251,12 +251,12 @@ class Transducer:
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text; the empty text has none."""
         split = [_WORD.findall(self.normalise(text)) for text in texts]
-        new = self.compose(list({word for words in split for word in words if word not in self.words}))
-        known = self.words
-        if len(known) + len(new) <= CACHED_WORDS:
-            known.update(new)
-            new = {}
-        return [np.frombuffer(b"".join([known.get(w) or new[w] for w in words]), "<i4") for words in split]
+        found = [list(map(self.words.get, words)) for words in split]
+        new = self.compose(list({word for words, ids in zip(split, found) for word, packed in zip(words, ids) if packed is None}))
+        if len(self.words) + len(new) <= CACHED_WORDS:
+            self.words.update(new)
+        return [np.frombuffer(b"".join([new[word] if packed is None else packed for word, packed in zip(words, ids)]), "<i4")
+                for words, ids in zip(split, found)]
 
     def encode(self, text: str) -> np.ndarray:
         return self.encode_all([text])[0]
