@@ -95,13 +95,15 @@ def parse_mixed_locale_amount(raw: Column | str, repair: bool = False) -> tuple[
     thousands marks); else every separator is dropped.  Spaces are only removed
     in the last branch, so ``'1 234,56'`` is rejected; ``repair=True`` removes
     spaces in every branch instead and also reads negatives written with U+2212
-    or in parentheses.
+    or in parentheses, and whole amounts that end in ``,-``.
     """
     r = as_col(raw)
     if repair:
-        t = F.regexp_replace(normalize_amount_text(F.translate(r, "\u2212", "-")), " ", "")
-        parenthesised = r.rlike(r"(?U)^[^0-9(]*\([^()]*[0-9][^()]*\)[^0-9)]*$")
-        t = F.when(parenthesised & ~t.startswith("-"), F.concat(F.lit("-"), t)).otherwise(t)
+        t = F.regexp_replace(F.translate(r, "\u2212", "-"), _SPACE_LIKE_RUN, "")
+        t = F.regexp_replace(t, r"([0-9]),-(?=[^0-9]*$)", "$1")  # '500,-' has no hundredths
+        t = F.regexp_replace(normalize_amount_text(t), " ", "")
+        parenthesised = r.rlike(r"(?s)^[^0-9]*\(.*[0-9][^0-9]*\)[^0-9]*$")
+        t = F.regexp_replace(F.concat(F.when(parenthesised, "-").otherwise(""), t), "^--", "-")
     else:
         t = normalize_amount_text(r)
     comma_decimal = t.rlike(r",[0-9]{1,2}$")

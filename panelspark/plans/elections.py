@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.functions.blocs import LEFT_PARTIES, RIGHT_PARTIES, majority_label, party_bloc
@@ -36,6 +36,17 @@ def bloc_majority(seats: DataFrame, left: Sequence[str] = LEFT_PARTIES,
     )
 
 
+def majority_change() -> Column:
+    """Class of the change from ``majority_before`` to ``majority_after``."""
+    before, after = F.col("majority_before"), F.col("majority_after")
+    return (
+        F.when((before == "Left") & (after == "Right"), F.lit("Left_to_Right"))
+        .when((before == "Right") & (after == "Left"), F.lit("Right_to_Left"))
+        .when(before == after, F.lit("NoChange"))
+        .otherwise(F.lit("Unclear"))
+    ).alias("change_majority")
+
+
 def majority_transition(seats: DataFrame, before: int = 2015, after: int = 2019,
                         left: Sequence[str] = LEFT_PARTIES, right: Sequence[str] = RIGHT_PARTIES) -> DataFrame:
     """Majority of the earlier election joined to the later one on the
@@ -46,14 +57,22 @@ def majority_transition(seats: DataFrame, before: int = 2015, after: int = 2019,
     a = majorities.where(F.col("election_year") == after).select(
         F.upper("municipality_name").alias("municipality_name"), F.col("majority").alias("majority_after"))
     joined = b.join(a, "municipality_name", "left")
-    mb, ma = F.col("majority_before"), F.col("majority_after")
-    change = (
-        F.when((mb == "Left") & (ma == "Right"), F.lit("Left_to_Right"))
-        .when((mb == "Right") & (ma == "Left"), F.lit("Right_to_Left"))
-        .when(mb == ma, F.lit("NoChange"))
-        .otherwise(F.lit("Unclear"))
-    )
-    return joined.select("municipality_name", "majority_before", "majority_after", change.alias("change_majority"))
+    return joined.select("municipality_name", "majority_before", "majority_after", majority_change())
+
+
+def majority_changes(seats: DataFrame) -> DataFrame:
+    """``majority_transition`` from every election in ``seats`` to the next later one."""
+    years = F.array_sort(F.collect_set("election_year"))
+    pairs = seats.agg(years.alias("years")).select(F.explode(F.transform("years", lambda year, i: F.struct(
+        year.alias("election_before"), F.get("years", i + 1).alias("election_after")))).alias("pair")).select("pair.*")
+    majorities = bloc_majority(seats).withColumn("municipality_name", F.upper("municipality_name"))
+    before = majorities.select(F.col("election_year").alias("election_before"), "municipality_name",
+                               F.col("majority").alias("majority_before"))
+    after = majorities.select(F.col("election_year").alias("election_after"), "municipality_name",
+                              F.col("majority").alias("majority_after"))
+    return (before.join(pairs.where("election_after IS NOT NULL"), "election_before")
+            .join(after, ["election_after", "municipality_name"], "left")
+            .select("election_before", "election_after", "municipality_name", "majority_before", "majority_after", majority_change()))
 
 
 def load_seats(spark: SparkSession, tables_dir: str) -> DataFrame:

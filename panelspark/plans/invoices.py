@@ -296,6 +296,12 @@ def market_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market_share_table(spark, tables_dir)
 
 
+def market_share_repaired_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Market shares of amounts read as meant, spaced thousands and negatives included."""
+    shares = market_share(staffing_lines(load_invoices(spark, tables_dir)), repair=True)
+    return save_and_reload(shares, stage_path(spark, tables_dir, "market_share_repaired", "market_share"))
+
+
 def revenue_by_grain_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = staffing_lines(load_invoices(spark, tables_dir))
     return revenue_by(lines, ["name", "year", "municipality", "function_area", "county"], with_lines=True)
