@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelspark.sources.tables import read_table
 
 #: Elements whose content is never text of the page.
-HIDDEN = {"script", "style", "noscript", "template", "svg", "math", "iframe", "object", "canvas", "head", "title",
+HIDDEN = {"script", "style", "noscript", "template", "svg", "annotation", "annotation-xml", "iframe", "object", "canvas", "head", "title",
           "select", "textarea", "button", "audio", "video"}
 RAW = ("script", "style", "textarea", "title", "noscript", "iframe", "template")
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -43,6 +43,10 @@ comments commentlist consent cookie cookies copyright disclaimer disqus footer g
 navbar navigation newsletter notice notices notification overlay pager pagination popup promo promotion promoted recommended
 related reply replies respond share sharing sidebar signin signup skip social sponsor sponsored subscribe subscription tags
 toolbar topbar widget widgets outbrain taboola""".split())
+#: Parts that pages put inside an article, and words that such ids add to them.
+INSERTED = set("""ad ads advert advertisement adsense comment comments commentlist disqus newsletter outbrain promoted recommended
+related replies reply respond share sharing sidebar signup social sponsored subscribe taboola""".split())
+FILLERS = set("area articles block box container form links list posts section stories wrapper".split())
 CONTENT = set("article articlebody content entry main post story text body maintext".split())
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)"
@@ -59,20 +63,38 @@ class Block:
     parent: int
 
 
-def _evidence(tag: str, attributes: str, in_article: bool) -> tuple[float, bool]:
+def _is_slug(tag: str, classes: set[str], words: set[str], in_content: bool) -> bool:
+    """Whether an id only repeats the words of a heading, as generators of documents write it.
+
+    Ids of headings do, and those of sections unless all of their words name a
+    part of the page.  Within content, "navigation" or "notices" is a topic too."""
+    if tag in HEADINGS or "level" in classes:
+        return True
+    return (tag == "section" or "section" in classes) and not words <= (INSERTED if in_content else BOILERPLATE) | FILLERS
+
+
+def _words(value: str) -> set[str]:
+    return set(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", value).lower()))
+
+
+def _evidence(tag: str, attributes: str, in_article: bool, in_content: bool) -> tuple[float, bool]:
     """Weight of an element for its blocks, and whether it is not shown at all."""
     weight, hidden = TAG_WEIGHTS.get(tag, 0.0), tag in HIDDEN
     if tag == "header" and not in_article:
         weight = -9.0
     if attributes.strip():
-        for name, *values in _ATTRIBUTE.findall(attributes):
+        found = _ATTRIBUTE.findall(attributes)
+        classes = {word for name, *values in found if name.lower() == "class" for word in _words("".join(values))}
+        for name, *values in found:
             name, value = name.lower(), "".join(values).lower()
             if name == "role":
                 weight += ROLE_WEIGHTS.get(value, 0.0)
             elif name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value):
                 hidden = True
             elif name in ("class", "id") and tag not in ("html", "body", "article", "main"):
-                words = set(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", "".join(values)).lower()))
+                words = _words("".join(values))
+                if name == "id" and _is_slug(tag, classes, words, in_content):
+                    continue
                 if words & BOILERPLATE:
                     weight -= 9.0
                 elif words & CONTENT:
@@ -130,7 +152,7 @@ def blocks_of(page: str) -> list[Block]:
                 if tag in ("li", "tr", "dd", "dt") and stack[-1][0] == tag:
                     stack.pop()
                 inside = any(t in ("article", "main") for t, *_ in stack)
-                weight, hidden = _evidence(tag, attributes, inside)
+                weight, hidden = _evidence(tag, attributes, inside, stack[-1][1] >= TAG_WEIGHTS["main"])
                 number += 1
                 if not attributes.rstrip().endswith("/") or tag in BLOCKS:
                     # boilerplate inside an article stays boilerplate, an article inside a page part does not

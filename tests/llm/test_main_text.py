@@ -30,6 +30,23 @@ def test_page_without_semantic_elements():
     assert main_text(page).split("\n\n") == ["Title", f"{LONG} {LONG}", "Yes.", LONG]
 
 
+def test_sections_named_after_their_headings_stay():
+    names = ["related-work", "navigation", "notices", "cookie-handling"]
+    sections = "".join(f'<section id="{n}"><h2>About {n}</h2><p>{LONG} {n}</p></section>' for n in names)
+    want = [x for n in names for x in (f"About {n}", f"{LONG} {n}")]
+    comments = f'<section id="comments-section"><p>{LONG} I disagree.</p></section>'
+    for start, end in (("<article>", "</article>"), ('<div class="body" role="main">', "</div>")):
+        assert main_text(f"<body>{start}{sections}{comments}{end}</body>").split("\n\n") == want
+    assert main_text(f"<body>{sections.replace('<section', '<section class=level1')}</body>").split("\n\n") == want
+    slugs = "".join(f'<h2 id="{n}">About {n}</h2><p>{LONG} {n}</p>' for n in names)
+    assert main_text(f"<body><article>{slugs}</article></body>").split("\n\n") == want
+
+
+def test_formulas_stay_without_their_source():
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation encoding='tex'>x = {2}</annotation></semantics></math>"
+    assert main_text(f"<article><p>{LONG} So {formula} holds.</p></article>") == f"{LONG} So x=2 holds."
+
+
 def test_supplied_articles_come_back_whole(data_root):
     for page in pq.read_table(str(data_root / "sf0.001" / "pages.parquet"))["html"].to_pylist():
         article = page.split("<article>")[1].split("</article>")[0]
