@@ -97,7 +97,8 @@ def look_up(rows: DataFrame, index: DataFrame, shards: int) -> DataFrame:
 
     Shards with many rows are split into pieces that each get a copy of the
     shard's index, so copies of one text spread over many tasks."""
-    keyed = rows.withColumn("shard", _shard(shards))
+    # pandas would turn ids beside a null into floats and round large ones
+    keyed = rows.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_id"), "digest").withColumn("shard", _shard(shards))
     pieces = keyed.groupBy("shard").agg(F.ceil(F.count(F.lit(1)) / LOOKUP_ROWS).cast("int").alias("pieces"))
     dealt = (keyed.join(pieces, "shard")
              .select("shard", F.pmod(F.xxhash64("doc_id"), F.col("pieces")).cast("int").alias("piece"), "doc_id", "digest"))
@@ -119,7 +120,7 @@ def look_up(rows: DataFrame, index: DataFrame, shards: int) -> DataFrame:
         return out
 
     found = dealt.groupBy("shard", "piece").cogroup(copies.groupBy("of_shard", "of_piece")).applyInPandas(match, _FOUND)
-    return found.select("row.*", F.when(F.col("known") & (F.col("keep_id") != _NO_ID), F.col("keep_id")).alias("keep_id"), "group_size", "known")
+    return found.select(F.when(F.col("row.doc_id") != _NO_ID, F.col("row.doc_id")).alias("doc_id"), "row.digest", F.when(F.col("known") & (F.col("keep_id") != _NO_ID), F.col("keep_id")).alias("keep_id"), "group_size", "known")
 
 
 def deduplicate(docs: DataFrame, history: DataFrame | None = None) -> DataFrame:
@@ -145,9 +146,12 @@ def deduplicate(docs: DataFrame, history: DataFrame | None = None) -> DataFrame:
 
 
 def keep_first_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, all columns unchanged; rows that repeat an id stay once."""
-    kept = deduplicate(docs).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+    """The rows of ``docs`` that stay, all columns unchanged; one row of every text, whether its id is null or repeated."""
+    kept = deduplicate(docs).filter("kept").select(
+        F.col("doc_id").alias("_kept_id"), F.unhex("text_sha256").alias("_kept_digest")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_text_digest") == F.col("_kept_digest"))
+    return (docs.withColumn("_text_digest", text_digest()).join(kept, same, "left_semi")
+            .dropDuplicates(["doc_id", "_text_digest"]).drop("_text_digest"))
 
 
 def exact_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from panelspark.llm.components import components
-from panelspark.llm.stages import staged
+from panelspark.llm.stages import staged, text_or_empty
 from panelspark.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -139,8 +139,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Documents are linked when their sets share at least 75 % of their union;
     ``component_id`` is the smallest id reachable by links, and its row is kept.
-    Texts without words are linked with nothing.  Rows with a null id are left
-    out.  Of rows that repeat an id, all get the component of that id."""
+    Texts without words are linked with nothing.  Rows with a null id are kept
+    unlinked, with a null component.  Of rows that repeat an id, all get the
+    component of that id."""
+    nameless = (docs.filter("doc_id IS NULL").select(F.lit(0).cast("bigint").alias("doc_id"), "text").mapInPandas(_signatures, _SIGNATURE)
+                .select(F.lit(None).cast("bigint").alias("doc_id"), "n_shingles", F.lit(None).cast("bigint").alias("component_id"),
+                        F.lit(True).alias("kept")))
     docs = docs.filter("doc_id IS NOT NULL").select("doc_id", "text")
     signed = staged(docs.mapInPandas(_signatures, _SIGNATURE), "signatures")
     alike = signed.filter("n_shingles > 0").groupBy("set_hash").agg(
@@ -180,13 +184,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "set_hash", F.coalesce("component", "node").alias("component"))
     return (signed.select("doc_id", "n_shingles", "set_hash").join(of_set, "set_hash", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id") == F.col("component_id")))
+            .withColumn("kept", F.col("doc_id") == F.col("component_id")).union(nameless))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, all columns unchanged; rows without an id stay."""
-    dropped = near_duplicates(docs).filter("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` that stay, all columns unchanged; rows without an id stay.
+
+    Different texts under one id are judged apart: the first keeps the id, the
+    others get one of their own, above all usual ids, until the rows are chosen."""
+    digest = F.xxhash64(text_or_empty())
+    shared = (docs.filter("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("_shared_id"))
+              .agg(F.min(digest).alias("_first"), F.max(digest).alias("_last")).filter("_first <> _last").drop("_last"))
+    own = F.xxhash64("doc_id", text_or_empty()).bitwiseAND(F.lit(2 ** 62 - 1)).bitwiseOR(F.lit(2 ** 62))
+    keyed = docs.join(shared, F.col("doc_id") == F.col("_shared_id"), "left").withColumn(
+        "_row_id", F.when(digest != F.col("_first"), own).otherwise(F.col("doc_id"))).drop("_shared_id", "_first")
+    dropped = near_duplicates(keyed.select(F.col("_row_id").alias("doc_id"), "text")).filter("NOT kept").select(F.col("doc_id").alias("_row_id")).distinct()
+    return keyed.join(dropped, "_row_id", "left_anti").select(*docs.columns)
 
 
 def near_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,6 +40,14 @@ def test_empty_table_null_ids_and_kept_rows(spark):
     assert {(r.doc_id, r.text) for r in kept.filter("doc_id is not null").collect()} == {(4, "a")}
 
 
+def test_different_texts_stay_under_null_and_repeated_ids(spark):
+    large = 2 ** 60 + 1
+    docs = frame(spark, [(None, "a"), (None, "b"), (None, "b"), (7, "c"), (7, "d"), (7, "d "), (7, "d"), (large, "e"), (large + 2, "e")])
+    got = sorted((r.doc_id or 0, r.text) for r in keep_first_copies(docs).collect())
+    assert got[:3] == [(0, "a"), (0, "b"), (7, "c")] and got[-1] == (large, "e")
+    assert len(got) == 6 and {t for i, t in got if i == 7} == {"c", "d", "d "}
+
+
 @pytest.mark.parametrize("n", [0, 1, 5_000])
 def test_perfect_hash_is_minimal(n):
     digests = np.array([list(hashlib.sha256(str(i).encode()).digest()) for i in range(n)], np.uint8).reshape(-1, 32)

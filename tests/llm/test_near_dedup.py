@@ -62,7 +62,15 @@ def test_matches_all_pairs(spark, rows):
 def test_empty_table_and_null_ids(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
     docs = spark.createDataFrame([(None, "a b"), (7, "a b"), (7, "a b")], "doc_id bigint, text string")
-    assert sorted(r.component_id for r in near_duplicates(docs).collect()) == [7, 7]
+    got = [tuple(r) for r in near_duplicates(docs).collect()]
+    assert sorted(r[2] for r in got if r[0] is not None) == [7, 7]
+    assert [r for r in got if r[0] is None] == [(None, 1, None, True)]
+
+
+def test_different_texts_under_one_id_are_judged_apart(spark):
+    docs = spark.createDataFrame([(3, "one two"), (7, "One two"), (7, "other words"), (None, "x"), (None, "y")], "doc_id bigint, text string")
+    kept = {(r.doc_id, r.text) for r in keep_one_of_each(docs).collect()}
+    assert kept == {(3, "one two"), (7, "other words"), (None, "x"), (None, "y")}
 
 
 def test_components_of_long_chains(spark):
