@@ -38,13 +38,13 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SLICE_BYTES = 4_000_000
 
 
-def _slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """``texts`` in parts of about ``SLICE_BYTES``."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """``texts`` in parts of at most ``size`` bytes, or of one text."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     at = 0
     while at < len(texts):
         done = ends[at - 1] if at else 0
-        end = max(at + 1, int(np.searchsorted(ends, done + SLICE_BYTES, side="right")))
+        end = max(at + 1, int(np.searchsorted(ends, done + size, side="right")))
         yield texts.slice(at, end - at)
         at = end
 
@@ -58,7 +58,7 @@ def _encoded(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def word_runs(texts: pa.Array) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
     """Words per text, and for runs of 1, 2 and 3 words ``(buckets, run, text)``: the bucket of
     every distinct run, and for every occurrence its run and its text.  Null texts have no words."""
-    lists = pc.split_pattern_regex(pc.ascii_lower(pc.fill_null(texts, "").cast(pa.large_string())), SEPARATORS)
+    lists = pc.split_pattern_regex(pc.ascii_lower(pc.fill_null(texts, "")), SEPARATORS)
     owner = pc.list_parent_indices(lists).to_numpy()
     flat = pc.list_flatten(lists)
     real = pc.not_equal(flat, "")  # separators at either end of a text leave empty words
@@ -89,7 +89,7 @@ def bucket_counts(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            for part in _slices(batch.column("text")):
+            for part in slices(batch.column("text")):
                 for buckets, run, _ in word_runs(part)[1]:
                     counts += np.bincount(buckets[run], minlength=BUCKETS)
         used = np.flatnonzero(counts)
@@ -114,7 +114,7 @@ def document_weights(docs: DataFrame, gains: np.ndarray) -> DataFrame:
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
-            for part in _slices(batch.column("text")):
+            for part in slices(batch.column("text")):
                 n_words, runs = word_runs(part)
                 features, weight = np.zeros(len(part), np.int64), np.zeros(len(part), np.int64)
                 for buckets, run, owner in runs:

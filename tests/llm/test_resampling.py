@@ -7,8 +7,7 @@ from zlib import crc32
 
 import pyarrow as pa
 
-from panelspark.llm import resampling
-from panelspark.llm.resampling import resample, word_runs
+from panelspark.llm.resampling import resample, slices, word_runs
 
 
 def features(text):
@@ -37,8 +36,7 @@ def brute(docs, target):
     return sorted(((i, n, w, score, rank.get(i)) for i, _, n, w, score in rows), key=str)
 
 
-def test_equals_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(resampling, "SLICE_BYTES", 2_000)
+def test_equals_brute_force(spark):
     rng = random.Random(4)
     words = ["Ab", "the", "cat", "ÅRE", "12", "x_y", "日本", "é", "to", "0"] + [f"w{i}" for i in range(200)]
     text = lambda n: rng.choice(["", " ", "--"]) + "".join(rng.choice(words) + rng.choice([" ", ", ", "\n", "\x7f", "'"]) for _ in range(n))
@@ -63,3 +61,12 @@ def test_empty_tables(spark):
     assert resample(docs, docs).count() == 0
     one = spark.createDataFrame([(1, "a " * 30)], "doc_id bigint, text string")
     assert [r["rank"] for r in resample(one, docs).collect()] == [None]  # five percent of one document is none
+
+
+def test_parts_of_a_batch_give_the_same_runs():
+    texts = pa.array(["é ø " * i + "x" for i in range(40)] + [None, "", "ñ" * 500, "one two"])
+    parts = list(slices(texts, 300))
+    assert len(parts) > 10 and sum(map(len, parts)) == len(texts) and max(map(len, parts)) > 1
+    spelt = lambda part: [sorted(buckets[run].tolist()) for buckets, run, _ in word_runs(part)[1]]
+    assert [sorted(sum(runs, [])) for runs in zip(*map(spelt, parts))] == spelt(texts)
+    assert [n for part in parts for n in word_runs(part)[0].tolist()] == word_runs(texts)[0].tolist()
