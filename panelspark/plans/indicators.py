@@ -58,13 +58,15 @@ def cost_long(wide: DataFrame) -> DataFrame:
     return coded_long(wide, parse_european_number, "cost")
 
 
+def recoded_zero(value: str, zero_as: float | None = 1.0) -> Column:
+    """``value`` with an exact 0 read as ``zero_as``; ``zero_as=None`` keeps zeros."""
+    v = F.col(value)
+    return v if zero_as is None else F.when(v == 0, F.lit(float(zero_as))).otherwise(v)
+
+
 def result_long(wide: DataFrame, zero_as: float | None = 1.0) -> DataFrame:
-    """Signed operating results; ``value_adj`` recodes an exact 0 to ``zero_as``
-    before summing (``zero_as=None`` keeps zeros)."""
-    long = coded_long(wide, parse_accounting_number, "value")
-    adj = F.col("value") if zero_as is None else \
-        F.when(F.col("value") == 0, F.lit(float(zero_as))).otherwise(F.col("value"))
-    return long.withColumn("value_adj", adj)
+    """Signed operating results; ``value_adj`` recodes an exact 0 before summing (:func:`recoded_zero`)."""
+    return coded_long(wide, parse_accounting_number, "value").withColumn("value_adj", recoded_zero("value", zero_as))
 
 
 def cost_by_name(long: DataFrame) -> DataFrame:

@@ -293,6 +293,72 @@ SELECT mun_key, year, loyalty_adj, entity_mean,
        y - (SELECT g1 FROM beta) * x1 - (SELECT g2 FROM beta) * x2 - (SELECT g3 FROM beta) * x3 AS residual
 FROM dm""")
 
+# Labels keep their notes here: each belongs to the longest population name that it begins with.
+_COMPARED = lower_squish("municipality")
+
+
+def _by_full_name(table: str, out: str) -> str:
+    """CTE ``out``: the year cells of ``table`` whose label begins with a population name, with that ``name``."""
+    return f"""{out}_labels AS (SELECT *, regexp_replace({_COMPARED}, '^[0-9]{{4}} ?', '') AS text FROM {table}
+    WHERE regexp_matches({_COMPARED}, '^[0-9]{{4}}')),
+{out}_owned AS (SELECT l.*, p.name FROM {out}_labels l JOIN pop_names p
+    ON l.text = p.name OR (starts_with(l.text, p.name) AND regexp_matches(substr(l.text, length(p.name) + 1), '^ ?\\('))
+    QUALIFY row_number() OVER (PARTITION BY l.municipality ORDER BY length(p.name) DESC) = 1),
+{out} AS ({wide_long(f'{out}_owned', 'raw', 'name')})"""
+
+
+MODEL_TABLE_FULL_NAMES_SQL = _with(sample_ctes() + f""",
+pop_names AS (SELECT DISTINCT {_COMPARED} AS name FROM population_wide),
+{_by_full_name('health_cost_wide', 'cost_cells')},
+{_by_full_name('operating_results_wide', 'result_cells')},{accounting_ctes('result_cells', 'result_parsed')},
+cost_sum AS (SELECT name, year, SUM({european_value('raw')}) AS total FROM cost_cells GROUP BY ALL),
+change AS (SELECT name, year, abs(CASE WHEN lag(total) OVER w > 0 THEN total / lag(total) OVER w - 1 END) AS hcpi_change
+           FROM cost_sum WINDOW w AS (PARTITION BY name ORDER BY year)),
+result_sum AS (SELECT name, year, round_even(COALESCE(SUM(CASE WHEN value = 0 THEN 1.0 ELSE value END), 0.0), 2) AS total
+               FROM result_parsed GROUP BY ALL),
+surplus AS (SELECT name, year, lag(CAST(total > 0 AS INTEGER)) OVER (PARTITION BY name ORDER BY year) AS surplus_lag1
+            FROM result_sum)""", f"""
+SELECT {_COMPARED} AS mun_key, municipality AS mun_name, s.year, loyalty_adj, log_num_suppliers, surplus_lag1, hcpi_change
+FROM analysis_sample s JOIN change c ON c.name = {_COMPARED} AND c.year = s.year
+LEFT JOIN surplus r ON r.name = {_COMPARED} AND r.year = s.year WHERE hcpi_change IS NOT NULL""")
+
+_ROLLUP_BASE = f"""base AS (SELECT name, {year_int('year')} AS year, municipality, function_area, county, amount FROM staffing)"""
+REVENUE_ROLLUP_SQL = _with(staffing_ctes() + ",\n" + _ROLLUP_BASE, """
+SELECT 'detail' AS grain, name, year, municipality, function_area, county, COALESCE(SUM(amount), 0.0) AS revenue, COUNT(*) AS n_lines
+FROM base GROUP BY ALL
+UNION ALL SELECT 'supplier_year', name, year, municipality, NULL, NULL, COALESCE(SUM(amount), 0.0), COUNT(*) FROM base GROUP BY ALL
+UNION ALL SELECT 'municipality_year', NULL, year, municipality, NULL, NULL, COALESCE(SUM(amount), 0.0), COUNT(*) FROM base GROUP BY ALL
+UNION ALL SELECT 'supplier', name, NULL, NULL, NULL, NULL, COALESCE(SUM(amount), 0.0), COUNT(*) FROM base GROUP BY ALL""")
+
+REVENUE_AS_KNOWN_SQL = _with(staffing_ctes() + f""",
+exports AS (SELECT DISTINCT CAST(year(extracted_at) AS INTEGER) AS known_year FROM staffing),
+known AS (SELECT known_year, name, {year_int('year')} AS year, municipality, COALESCE(SUM(amount), 0.0) AS revenue
+          FROM exports JOIN staffing ON year(extracted_at) <= known_year GROUP BY ALL),
+totals AS (SELECT *, SUM(revenue) OVER (PARTITION BY known_year, year, municipality) AS total_revenue FROM known)""", """
+SELECT *, CASE WHEN abs(total_revenue) > 1e-6 THEN round_even(revenue / total_revenue, 4) END AS market_share FROM totals""")
+
+# Exact counts, which the sketches come close to.
+SUPPLIERS_IN_RUNS_SQL = f"""WITH lines AS (
+    SELECT {year_int('year')} AS year, org_number, unnest(['all', {upper_trim('county')}]) AS area
+    FROM staffing_invoices WHERE main_area = 'Bemanning'),
+years AS (SELECT DISTINCT year FROM lines WHERE year IS NOT NULL)
+SELECT area, f.year AS first_year, l.year AS last_year, COUNT(DISTINCT org_number) AS num_suppliers
+FROM lines JOIN years f ON f.year <= lines.year JOIN years l ON l.year >= lines.year WHERE area IS NOT NULL GROUP BY ALL
+"""
+
+_PIECES = "list_distinct([substr(' ' || {0} || ' ', i, 3) FOR i IN range(1, length({0}) + 1)])"
+NAME_SUGGESTIONS_SQL = f"""WITH listed AS (SELECT DISTINCT municipality, {_PIECES.format(_COMPARED)} AS p FROM population_wide),
+unmatched AS (
+    SELECT source, key FROM ({UNMATCHED_NAMES_SQL})
+    UNION SELECT 'invoices', {upper_trim('municipality')} FROM staffing_invoices
+    UNION SELECT 'elections', {upper_trim('municipality_name')} FROM council_seats),
+missing AS (SELECT source, key, {_PIECES.format(lower_squish('key'))} AS q FROM unmatched
+    WHERE source NOT IN ('invoices', 'elections')
+       OR key NOT IN (SELECT {upper_trim('municipality')} FROM population_wide WHERE municipality IS NOT NULL)),
+pairs AS (SELECT source, key, municipality, len(list_intersect(p, q)) AS b, len(p) + len(q) AS n FROM missing, listed)
+SELECT source, key, municipality, b / (n - b) AS similarity FROM pairs WHERE b / (n - b) >= 0.4
+"""
+
 TABLE_ROUNDTRIP_SQL = MARKET_SHARE_SQL
 
 # Query name -> statement.
@@ -348,4 +414,8 @@ STATEMENTS = {
     "panel_dimensions": PANEL_DIMENSIONS_SQL,
     "unmatched_names": UNMATCHED_NAMES_SQL,
     "fixed_effects_residuals": FIXED_EFFECTS_RESIDUALS_SQL,
+    "model_table_full_names": MODEL_TABLE_FULL_NAMES_SQL,
+    "revenue_rollup": REVENUE_ROLLUP_SQL,
+    "revenue_as_known": REVENUE_AS_KNOWN_SQL,
+    "name_suggestions": NAME_SUGGESTIONS_SQL,
 }

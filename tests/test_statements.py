@@ -4,7 +4,7 @@ on the sf0.01 tables and on the copy with nulls, repeated rows and keys."""
 import duckdb
 import pytest
 
-from panelspark.plans import elections, indicators, invoices, loyalty, population, shares, study
+from panelspark.plans import elections, full_names, indicators, invoices, loyalty, population, revenue, shares, study, suggestions
 from panelspark.plans.statements import STATEMENTS
 from tests.compare import diff_rows
 
@@ -60,6 +60,10 @@ JOBS = {
     "panel_dimensions": study.panel_dimensions_job,
     "unmatched_names": study.unmatched_names_job,
     "fixed_effects_residuals": study.fixed_effects_residuals_job,
+    "model_table_full_names": full_names.model_table_full_names_job,
+    "revenue_rollup": revenue.revenue_rollup_job,
+    "revenue_as_known": revenue.revenue_as_known_job,
+    "name_suggestions": suggestions.name_suggestions_job,
 }
 TABLES = ("staffing_invoices", "supplier_shares", "population_wide", "health_cost_wide",
           "operating_results_wide", "council_seats")
