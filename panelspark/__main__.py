@@ -16,13 +16,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelspark.plans import elections, indicators, invoices, loyalty, population, shares, study
+from panelspark.plans import (comparisons, elections, estimates, full_names, indicators, invoices, loyalty, population, revenue,
+                              shares, study, suggestions)
+from panelspark.streaming import invoice_stream, market_shares
 
-_MODULES = (invoices, shares, population, loyalty, indicators, elections, study)
+_MODULES = (invoices, revenue, shares, population, loyalty, indicators, elections, study, full_names, estimates, suggestions,
+            comparisons, invoice_stream, market_shares)
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every ``<name>_job(spark, tables_dir)`` function of the plans package."""
+    """Every ``<name>_job(spark, tables_dir)`` function of the library."""
     jobs = {}
     for module in _MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):

@@ -128,17 +128,25 @@ def load_result(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "operating_results_wide")
 
 
-def cost_features_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cost_features_of(wide: DataFrame) -> DataFrame:
     """Cost features from the wide table.  Cells are partitioned by name once:
     the per-(name, year) sum and the per-name window then need no further
     exchange.  A name-year holds one row per label that carries the name, so
     map-side partial sums would not reduce anything."""
-    return cost_features(cost_by_name(cost_long(load_cost(spark, tables_dir)).repartition("name")))
+    return cost_features(cost_by_name(cost_long(wide).repartition("name")))
+
+
+def surplus_features_of(wide: DataFrame) -> DataFrame:
+    """Surplus features, partitioned by name once as in :func:`cost_features_of`."""
+    return surplus_features(result_by_name(result_long(wide).repartition("name")))
+
+
+def cost_features_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cost_features_of(load_cost(spark, tables_dir))
 
 
 def surplus_features_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Surplus features, partitioned by name once as in :func:`cost_features_frame`."""
-    return surplus_features(result_by_name(result_long(load_result(spark, tables_dir)).repartition("name")))
+    return surplus_features_of(load_result(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- jobs

@@ -148,10 +148,10 @@ def panel_from_lines(kept: DataFrame, population_long: DataFrame) -> DataFrame:
     return fill_and_mask(densify(yearly_features(kept), partitioned_population(population_long)))
 
 
-def panel_from_csv(spark: SparkSession, shares_path: str, population_path: str) -> DataFrame:
+def panel_from_csv(spark: SparkSession, shares_path: str, population_path: str, null_text: str = "NA") -> DataFrame:
     """The loyalty panel of published shares and a wide population export, both comma CSV files."""
-    return panel_from_lines(published_share_lines(read_share_csv(spark, shares_path)),
-                            population_long(read_population_csv(spark, population_path)))
+    return panel_from_lines(published_share_lines(read_share_csv(spark, shares_path, null_text)),
+                            population_long(read_population_csv(spark, population_path, null_text)))
 
 
 def analysis_sample(panel: DataFrame, min_obs: int = 2) -> DataFrame:

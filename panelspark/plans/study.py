@@ -19,11 +19,12 @@ from panelspark.functions.text import key_lower_squish
 from panelspark.models.estimators import Fit, fit_statistics, hausman, random_fit, within_fit
 from panelspark.models.moments import PanelMoments, complete_rows, panel_moments
 from panelspark.operators.ranking import exact_quantiles
-from panelspark.plans.indicators import cost_features_frame, surplus_features_frame
+from panelspark.plans.indicators import cost_features_frame, cost_features_of, surplus_features_frame, surplus_features_of
 from panelspark.plans.loyalty import analysis_sample, loyalty_panel_table, panel_from_lines, published_share_lines
-from panelspark.plans.population import load_population_long, name_keys
+from panelspark.plans.population import load_population_long, name_keys, population_long
 from panelspark.plans.shares import keyed_share_lines, load_shares
 from panelspark.session import stage_path
+from panelspark.sources.csv import read_population_csv, read_share_csv, read_wide_csv
 from panelspark.sources.tables import read_table, save_and_reload
 
 ENTITY = "mun_key"
@@ -149,6 +150,45 @@ def moments(sample: DataFrame, terms: Sequence[str], between: bool = True) -> Pa
     return panel_moments(sample, ENTITY, RESPONSE, list(terms), between)
 
 
+def estimates_frame(model: DataFrame) -> DataFrame:
+    """Estimates and standard errors of the within, random-effects and year-effects fits in one table."""
+    sample = fit_sample(model)
+    m = moments(sample, REGRESSORS)
+    fe = within_fit(m)
+    re = random_fit(m, fe)
+    year_sample, years = with_year_indicators(sample)
+    fey = within_fit(moments(year_sample, [*REGRESSORS, *years], between=False))
+    rows = [(label, name, est, se) for label, fit in (("within", fe), ("random", re), ("within_year", fey))
+            for name, est, se, _, _ in fit.coefficient_rows()]
+    schema = StructType([StructField("model", StringType()), StructField("term", StringType()),
+                         StructField("estimate", DoubleType()), StructField("std_error", DoubleType())])
+    return model.sparkSession.createDataFrame(rows, schema)
+
+
+def study_from_csv(spark: SparkSession, folder: str, null_text: str = "NA") -> DataFrame:
+    """The whole study from CSV exports: ``supplier_shares``, ``population_wide``, ``health_cost_wide`` and
+    ``operating_results_wide``, each a ``.csv`` file or folder of files in ``folder``.
+
+    Every stage is saved.  A missing column, or an indicator without one of the
+    population's years, stops the job with an error."""
+    files = {name: f"{folder.rstrip('/')}/{name}.csv" for name in (
+        "supplier_shares", "population_wide", "health_cost_wide", "operating_results_wide")}
+    population = read_population_csv(spark, files["population_wide"], null_text)
+    cost, result = (read_wide_csv(spark, files[name], null_text=null_text) for name in ("health_cost_wide", "operating_results_wide"))
+    for table in (cost, result):
+        if missing := set(population.columns) - set(table.columns):
+            raise ValueError(f"no column {', '.join(sorted(missing))} among {', '.join(table.columns)}")
+
+    def stage(df: DataFrame, name: str) -> DataFrame:
+        return save_and_reload(df, stage_path(spark, folder, "study_from_csv", name))
+
+    lines = published_share_lines(read_share_csv(spark, files["supplier_shares"], null_text))
+    panel = stage(panel_from_lines(lines, population_long(population)), "loyalty_panel")
+    table = model_table(stage(analysis_sample(panel), "analysis_sample"), stage(surplus_features_of(result), "surplus_features"),
+                        stage(cost_features_of(cost), "cost_features"))
+    return estimates_frame(stage(table, "model_table"))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -222,18 +262,7 @@ def fixed_effects_residuals_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 def study_estimates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stage written to its folder, then the three fits on the saved model table."""
-    model = build_model_table(spark, tables_dir, "study_estimates", write_stages=True)
-    sample = fit_sample(model)
-    m = moments(sample, REGRESSORS)
-    fe = within_fit(m)
-    re = random_fit(m, fe)
-    year_sample, years = with_year_indicators(sample)
-    fey = within_fit(moments(year_sample, [*REGRESSORS, *years], between=False))
-    rows = [(label, name, est, se) for label, fit in (("within", fe), ("random", re), ("within_year", fey))
-            for name, est, se, _, _ in fit.coefficient_rows()]
-    schema = StructType([StructField("model", StringType()), StructField("term", StringType()),
-                         StructField("estimate", DoubleType()), StructField("std_error", DoubleType())])
-    return spark.createDataFrame(rows, schema)
+    return estimates_frame(build_model_table(spark, tables_dir, "study_estimates", write_stages=True))
 
 
 def unmatched_names_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,40 +1,46 @@
 """CSV exports: comma files with a header and ``NA`` for missing, and
 semicolon files whose headers contain spaces.
 
-Both readers take an explicit schema or read every column as text; no schema
+Both readers take every column as text and cast what they need; no schema
 inference pass over the data.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from panelspark.operators.ranking import number_rows
 from panelspark.operators.reshape import year_columns
 
 
-def read_comma_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Comma-separated UTF-8 with a header row, ``"`` quoting and ``NA`` as null.
+def read_comma_csv(spark: SparkSession, path: str, null_text: str = "NA") -> DataFrame:
+    """Comma-separated UTF-8 with a header row and ``"`` quoting, every column as text.
 
-    A byte-order mark before the first header and CRLF line ends are accepted.
-    A schema names the columns by position; without one, the header names them
-    and every column is text.
-    """
-    return spark.read.csv(
-        path,
-        schema=schema,
-        header=True,
-        sep=",",
-        quote='"',
-        escape='"',
-        nullValue="NA",
-        encoding="UTF-8",
-        mode="PERMISSIVE",
-    )
+    A byte-order mark before the first header and CRLF line ends are accepted, and
+    quoted fields may hold line breaks, so Spark reads each file in one task.
+    Every file must have the same header.  Fields that are ``null_text`` are
+    null, as are empty ones without quotes; with an empty ``null_text`` no name,
+    not even ``NA``, can look like a missing one.  CRLF within a field reads as LF."""
+    # Spark gives empty fields without quotes the null text, so that must differ from empty text
+    form = {"header": True, "sep": ",", "quote": '"', "escape": '"', "nullValue": null_text or "\0", "encoding": "UTF-8",
+            "multiLine": True, "mode": "PERMISSIVE"}
+    names = spark.read.csv(path, **form).columns
+    schema = StructType([StructField(n, StringType()) for n in names])
+    return spark.read.csv(path, schema=schema, enforceSchema=False, **form)
+
+
+def column_like(df: DataFrame, name: str) -> Column:
+    """The column whose header is ``name`` but for case, spaces and underscores; an error names a missing one."""
+    plain = lambda header: re.sub(r"[\s_]", "", header).lower()
+    for header in df.columns:
+        if plain(header) == plain(name):
+            return F.col("`" + header.replace("`", "``") + "`")
+    raise ValueError(f"no column {name!r} among {', '.join(df.columns)}")
 
 
 def read_semicolon_csv(spark: SparkSession, path: str, rename: Mapping[str, str] | None = None,
@@ -68,35 +74,38 @@ def read_semicolon_csv(spark: SparkSession, path: str, rename: Mapping[str, str]
 ELECTION_HEADERS = {"Kommunenavn": "municipality_name", "Partikode": "party_code", "Antall mandater": "seats"}
 
 
-# Columns of the published supplier shares, in file order.
-SHARE_SCHEMA = ("municipality STRING, year INT, name STRING, revenue DOUBLE, total_revenue DOUBLE, "
-                "market_share STRING, share_pct STRING")
+# Columns of the published supplier shares and their types.
+SHARE_COLUMNS = {"municipality": "string", "year": "int", "name": "string", "revenue": "double", "total_revenue": "double",
+                 "market_share": "string", "share_pct": "string"}
 
 
-def read_wide_csv(spark: SparkSession, path: str, cell_type: str = "string") -> DataFrame:
+def read_wide_csv(spark: SparkSession, path: str, cell_type: str = "string", null_text: str = "NA") -> DataFrame:
     """Wide export: ``municipality``, then one column ``XYYYY`` per year named in the header.
 
     Health cost and operating results keep their cells as text, for the number
     parsers; a cell that is no ``cell_type`` becomes null."""
-    df = read_comma_csv(spark, path)
+    df = read_comma_csv(spark, path, null_text)
     years = [F.col(f"`{c}`").try_cast(cell_type).alias(f"X{y}") for c, y in year_columns(df)]
-    return df.select(F.col(f"`{df.columns[0]}`").alias("municipality"), *years)
+    if not years:
+        raise ValueError(f"no year columns among {', '.join(df.columns)}")
+    return df.select(column_like(df, "municipality").alias("municipality"), *years)
 
 
-def read_population_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_population_csv(spark: SparkSession, path: str, null_text: str = "NA") -> DataFrame:
     """Wide population export: name, then inhabitants per year."""
-    return read_wide_csv(spark, path, "int")
+    return read_wide_csv(spark, path, "int", null_text)
 
 
-def read_share_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_share_csv(spark: SparkSession, path: str, null_text: str = "NA") -> DataFrame:
     """Published supplier shares with ``src_line``, the line's place in file order (files by name).
 
-    Spark reads a large file in blocks and in no fixed order, so lines are
-    numbered by file, block and place in the block."""
-    place = {"_file": F.col("_metadata.file_path"), "_block": F.col("_metadata.file_block_start"),
-             "_at": F.monotonically_increasing_id()}
-    lines = read_comma_csv(spark, path, SHARE_SCHEMA).select("*", *[c.alias(n) for n, c in place.items()])
-    return number_rows(lines, [(n, False) for n in place], "src_line").drop(*place)
+    Each file is read from start to end by one task, so rows are numbered by file
+    and their place in it."""
+    lines = read_comma_csv(spark, path, null_text)
+    place = {"_file": F.col("_metadata.file_path"), "_at": F.monotonically_increasing_id()}
+    typed = lines.select(*[column_like(lines, c).try_cast(t).alias(c) for c, t in SHARE_COLUMNS.items()],
+                         *[c.alias(n) for n, c in place.items()])
+    return number_rows(typed, [(n, False) for n in place], "src_line").drop(*place)
 
 
 def read_election_files(spark: SparkSession, path: str) -> DataFrame:

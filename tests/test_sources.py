@@ -2,9 +2,11 @@
 
 import uuid
 
+import pytest
+
 from panelspark.plans import invoices
 from panelspark.session import shared_dir, stage_path
-from panelspark.sources.csv import read_election_files, read_population_csv, read_share_csv
+from panelspark.sources.csv import read_comma_csv, read_election_files, read_population_csv, read_share_csv
 from panelspark.sources.tables import INPUT_COLUMNS, read_table
 
 
@@ -40,6 +42,26 @@ def test_comma_csv_with_bom_crlf_and_na(spark):
     assert rows == {"Ås, kommune": (1, None), "Våler (Innlandet)": (0, 5), "Unjárga - Nesseby": (7, 8)}
 
 
+def test_quoted_line_breaks_and_null_text(spark, tmp_path):
+    # made-up supplier names that hold a line break, a quote and the text NA
+    (tmp_path / "a.csv").write_bytes(b'Municipality,Year,Name,Revenue,TotalRevenue,MarketShare,SharePct\r\n'
+                                     b'Aa,2019,"one\r\ntwo, ""three""",1,2,"","0,5"\r\nAa,2019,NA,x,,,\r\n')
+    rows = lambda **how: [tuple(r) for r in read_share_csv(spark, f"file:{tmp_path}", **how).orderBy("src_line").collect()]
+    assert rows(null_text="") == [("Aa", 2019, 'one\ntwo, "three"', 1.0, 2.0, "", "0,5", 1), ("Aa", 2019, "NA", None, None, None, None, 2)]
+    assert [r[2] for r in rows()] == ['one\ntwo, "three"', None]
+
+
+def test_missing_columns_stop_the_readers(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Municipality,Year,Name,Revenue,TotalRevenue,MarketShare\nAa,2019,x,1,2,3\n")
+    (tmp_path / "b.csv").write_text("Name,2019\nAa,5\n")
+    with pytest.raises(ValueError, match="share_pct"):
+        read_share_csv(spark, f"file:{tmp_path}/a.csv")
+    with pytest.raises(ValueError, match="municipality"):
+        read_population_csv(spark, f"file:{tmp_path}/b.csv")
+    with pytest.raises(Exception, match="(?i)header"):  # one of several files differs
+        read_comma_csv(spark, f"file:{tmp_path}").collect()
+
+
 def test_semicolon_election_files(spark):
     root = _folder(spark)
     files = {2015: 'Kommunenavn;Partikode;Antall mandater\nAa;" H";3\nAa;A;\n"B;b";SP;2',
