@@ -11,7 +11,9 @@ Sets that are equal are represented by one document.  To avoid all pairs in a
 large bucket, every member is first compared with a few of its buckets' leaders.
 Members outside their bucket's largest component then meet other members of it,
 one a turn.  The few still outside are compared with all of the bucket, so no
-link between two components is missed.
+link between two components is missed.  In large buckets this happens by blocks:
+a document travels once to each block of members and finds its overlap with all
+of them through an index of their shingles.
 """
 
 from __future__ import annotations
@@ -37,6 +39,9 @@ LEADER_ROWS = 500
 LEADERS = 8
 #: Times that members outside a bucket's largest component meet one more of its members before they meet all.
 TURNS = 2
+#: Buckets with more members are searched by blocks, each of at most about so many members and shingles.
+SMALL_BUCKET = 50
+BLOCK_MEMBERS, BLOCK_SHINGLES = 500, 4_000_000
 _NIBBLES = 0x1111111111111111
 _SIGNATURE = "doc_id bigint, n_shingles bigint, set_hash binary, low_bits array<bigint>, bands array<bigint>"
 
@@ -126,6 +131,81 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .mapInPandas(_confirm, "a bigint, b bigint"))
 
 
+class Block:
+    """Members with their components, indexed by shingle."""
+
+    def __init__(self, members: list[tuple[int, int, np.ndarray]]):
+        self.nodes, self.components = (np.array([m[i] for m in members], np.int64) for i in (0, 1))
+        self.sizes = np.array([len(m[2]) for m in members], np.int64)
+        found = np.concatenate([m[2] for m in members])
+        order = np.argsort(found, kind="stable")
+        self.found, self.owner = found[order], np.repeat(np.arange(len(members)), self.sizes)[order]
+        self.pivot = members[0][2]
+        self.from_pivot = 1 - self.similarity(self.pivot)
+
+    def shared(self, own: np.ndarray) -> np.ndarray:
+        """Shingles that each member shares with the set ``own``."""
+        first, end = np.searchsorted(self.found, own, "left"), np.searchsorted(self.found, own, "right")
+        counts = end - first
+        places = np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
+        return np.bincount(self.owner[places], minlength=len(self.nodes))
+
+    def similarity(self, own: np.ndarray) -> np.ndarray:
+        shared = self.shared(own)
+        return shared / (self.sizes + len(own) - shared)
+
+    def links(self, component: int, own: np.ndarray) -> list[int]:
+        """One member per other component that the set ``own`` is linked with.
+
+        Jaccard distance is a metric, so a set too far from the pivot for every
+        member's distance to it needs no further look."""
+        shared = len(np.intersect1d(self.pivot, own, assume_unique=True))
+        distance = 1 - shared / (len(self.pivot) + len(own) - shared)
+        if (distance - self.from_pivot > 1 - THRESHOLD_PERCENT / 100 + 1e-9).all():
+            return []
+        shared = self.shared(own)
+        near = (100 * shared >= THRESHOLD_PERCENT * (self.sizes + len(own) - shared)) & (self.components != component)
+        return self.nodes[near][np.unique(self.components[near], return_index=True)[1]].tolist()
+
+
+def _search_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows sorted by block, members before the documents that look for them."""
+    key, members, block = None, [], None
+    for batch in batches:
+        linked = []
+        for root, part, asks, node, component, text in zip(*(batch[c] for c in ("root", "part", "asks", "node", "component", "text"))):
+            if (root, part) != key:
+                key, members, block = (root, part), [], None
+            if not asks:
+                members.append((node, component, shingles(text)))
+            else:
+                block = block or Block(members)
+                linked += [(node, other) for other in block.links(component, shingles(text))]
+        yield pd.DataFrame(linked, columns=["a", "b"])
+
+
+def links_by_blocks(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links of every document outside its bucket's largest component to other components of the bucket.
+
+    ``members`` holds ``band, node, component, largest, n_shingles``.  Documents of
+    buckets with the same largest component are dealt into common blocks, so
+    each travels to a few blocks and not to every member."""
+    roots = members.groupBy("node").agg(F.min("largest").alias("root"), F.first("component").alias("component"),
+                                        F.first("n_shingles").alias("n_shingles"))
+    sizes = roots.groupBy("root").agg(F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_MEMBERS, F.sum("n_shingles") / BLOCK_SHINGLES))
+                                      .cast("int").alias("parts"))
+    blocks = staged(roots.join(sizes, "root").select("node", "component", "root", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("part")),
+                    "blocks")
+    in_band = members.select("band", "node").join(blocks.select("node", "root", "part"), "node").select("band", "root", "part").distinct()
+    asking = (members.filter("component <> largest").select("band", "node", "component").join(in_band, "band")
+              .select("root", "part", "node", "component").distinct())
+    sides = [df.select("root", "part", F.lit(asks).alias("asks"), "node", "component").join(texts.select(F.col("doc_id").alias("node"), "text"), "node")
+             .select("root", "part", "asks", "node", "component", "text")
+             for asks, df in enumerate((blocks.join(asking.select("root", "part").distinct(), ["root", "part"], "left_semi"), asking))]
+    return (sides[0].union(sides[1]).repartition("root", "part").sortWithinPartitions("root", "part", "asks")
+            .mapInPandas(_search_blocks, "a bigint, b bigint"))
+
+
 def _candidates(left: DataFrame, right: DataFrame, rule: Column) -> DataFrame:
     """Distinct pairs of two tables of ``(band, node, component, low_bits)`` that may reach the threshold."""
     a = left.select("band", F.col("node").alias("a"), F.col("component").alias("of_a"), F.col("low_bits").alias("bits_a"))
@@ -148,13 +228,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.filter("doc_id IS NOT NULL").select("doc_id", "text")
     signed = staged(docs.mapInPandas(_signatures, _SIGNATURE), "signatures")
     alike = signed.filter("n_shingles > 0").groupBy("set_hash").agg(
-        F.min("doc_id").alias("node"), F.min_by("low_bits", "doc_id").alias("low_bits"), F.min_by("bands", "doc_id").alias("bands"))
+        F.min("doc_id").alias("node"), F.min_by("low_bits", "doc_id").alias("low_bits"), F.min_by("bands", "doc_id").alias("bands"),
+        F.first("n_shingles").alias("n_shingles"))
     alike = staged(alike, "sets")
     banded = alike.select("node", "low_bits", F.posexplode("bands").alias("at", "key")).select(
         F.xxhash64("at", "key").alias("band"), "node")
     leaders = banded.groupBy("band").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("members")).filter("members > 1")
     shared = staged(banded.join(leaders, "band").select("band", "node", "leader"), "shared-bands")
-    signs = alike.select("node", "low_bits")
+    signs = alike.select("node", "low_bits", "n_shingles")
     texts = staged(docs.join(shared.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
                    .dropDuplicates(["doc_id"]), "texts")
     own_leaders = F.slice(F.array_sort(F.collect_set("leader")), 1, LEADERS)
@@ -167,16 +248,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     for turn in range(TURNS + 1):
         members = shared.join(placed, "node", "left").withColumn("component", F.coalesce("component", "node"))
         sizes = members.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
-        largest = (sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("kinds"))
+        largest = (sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("members"))
                    .filter("kinds > 1").drop("kinds"))
-        open_members = staged(members.join(largest, "band").join(signs, "node").select("band", "node", "component", "largest", "low_bits"), "open-bands")
-        against = open_members
-        if turn < TURNS:
+        open_members = staged(members.join(largest, "band").join(signs, "node").select(
+            "band", "node", "component", "largest", "members", "low_bits", "n_shingles"), "open-bands")
+        large = open_members.filter(F.col("members") > SMALL_BUCKET)
+        if turn == TURNS:
+            open_members = against = open_members.filter(F.col("members") <= SMALL_BUCKET)
+        else:
             one = F.min_by(F.struct("node", "component", "low_bits"), F.xxhash64("node", F.lit(turn)))
             against = open_members.filter("component = largest").groupBy("band").agg(one.alias("one")).select("band", "one.*")
         rest = _candidates(open_members.filter("component <> largest"), against, F.expr("of_a <> of_b"))
         rest = staged(rest.select(F.greatest("a", "b").alias("b"), F.least("a", "b").alias("a")).distinct(), "pairs")
-        links = staged(confirmed(rest, texts), "links")
+        found = confirmed(rest, texts)
+        links = staged(found.union(links_by_blocks(large, texts)) if turn == TURNS else found, "links")
         if not links.isEmpty():
             known = placed.select(F.col("node").alias("a"), F.col("component").alias("b"))
             placed = staged(components(known.union(links)), "components")

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from panelspark.llm.components import components
-from panelspark.llm.near_dedup import keep_one_of_each, near_duplicates
+from panelspark.llm.near_dedup import Block, keep_one_of_each, near_duplicates
 
 
 def sets_of(text):
@@ -59,6 +59,37 @@ def test_matches_all_pairs(spark, rows):
     assert {r.doc_id for r in kept.collect()} == {i for i, _, c, _ in brute(rows) if i == c}
 
 
+def test_large_group_among_documents_near_the_threshold(spark):
+    """Links at the threshold are found although hundreds of documents share a bucket without being linked."""
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choices("abcdefgh", k=5))
+    base = [word() for _ in range(150)]
+    rows = []
+    for i in range(420):
+        # the first are close copies, the others lie around 75 % similarity, each with changes of its own
+        changes = rng.randint(0, 2) if i < 260 else rng.randint(4, 7)
+        copy = list(base)
+        for at in rng.sample(range(150), changes):
+            copy[at] = word()
+        rows.append((1 + i * 7919 % 1009, " ".join(copy)))
+    want = brute(rows)
+    assert len({c for _, _, c, _ in want}) > 20
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {tuple(r) for r in near_duplicates(docs).collect()} == want
+
+
+def test_a_block_finds_one_link_per_component():
+    rng = np.random.default_rng(1)
+    base = np.unique(rng.integers(0, 2 ** 63, 400).astype(np.uint64))
+    members = [(i, i % 3, np.sort(np.concatenate([base[i:], np.arange(i, dtype=np.uint64)]))) for i in range(0, 200, 4)]
+    block = Block(members)
+    for drop in (0, 30, 60, 100, 150, 390):
+        own = base[drop:]
+        near = {c for _, c, m in members if c != 1 and 100 * len(np.intersect1d(m, own)) >= 75 * len(np.union1d(m, own))}
+        found = block.links(1, own)
+        assert len(found) == len(near) and {dict((i, c) for i, c, _ in members)[i] for i in found} == near
+
+
 def test_empty_table_and_null_ids(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
     docs = spark.createDataFrame([(None, "a b"), (7, "a b"), (7, "a b")], "doc_id bigint, text string")
