@@ -47,6 +47,8 @@ toolbar topbar widget widgets outbrain taboola""".split())
 INSERTED = set("""ad ads advert advertisement adsense comment comments commentlist disqus newsletter outbrain promoted recommended
 related replies reply respond share sharing sidebar signup social sponsored subscribe taboola""".split())
 FILLERS = set("area articles block box container form links list posts section stories wrapper".split())
+#: Parts with what readers write, which can be most of a page.
+DISCUSSION = set("comment comments commentlist disqus replies reply respond".split())
 CONTENT = set("article articlebody content entry main post story text body maintext".split())
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)"
@@ -77,45 +79,85 @@ def _words(value: str) -> set[str]:
     return set(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", value).lower()))
 
 
-def _evidence(tag: str, attributes: str, in_article: bool, in_content: bool) -> tuple[float, bool]:
-    """Weight of an element for its blocks, and whether it is not shown at all."""
-    weight, hidden = TAG_WEIGHTS.get(tag, 0.0), tag in HIDDEN
-    if tag == "header" and not in_article:
-        weight = -9.0
-    if attributes.strip():
-        found = _ATTRIBUTE.findall(attributes)
-        classes = {word for name, *values in found if name.lower() == "class" for word in _words("".join(values))}
-        for name, *values in found:
-            name, value = name.lower(), "".join(values).lower()
+def _attributes(text: str) -> list[tuple[str, str]]:
+    return [(name.lower(), "".join(values)) for name, *values in _ATTRIBUTE.findall(text)] if text.strip() else []
+
+
+def _is_hidden(tag: str, attributes: list[tuple[str, str]]) -> bool:
+    """Whether an element is not shown at all."""
+    return tag in HIDDEN or any(
+        name == "hidden" or name == "aria-hidden" and value.lower() == "true"
+        or name == "style" and re.search(r"display\s*:\s*none", value.lower()) for name, value in attributes)
+
+
+@dataclass
+class Element:
+    tag: str
+    attributes: list[tuple[str, str]]
+    parent: int
+    written: int = 0  # characters outside links, those of elements inside included
+    wraps: bool = False
+    evidence: float = 0.0
+
+    def weight(self, in_article: bool, in_content: bool) -> float:
+        """Evidence of the element itself for its blocks."""
+        weight = TAG_WEIGHTS.get(self.tag, 0.0)
+        if self.tag == "header" and not in_article:
+            weight = -9.0
+        classes = {word for name, value in self.attributes if name == "class" for word in _words(value)}
+        for name, value in self.attributes:
             if name == "role":
-                weight += ROLE_WEIGHTS.get(value, 0.0)
-            elif name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value):
-                hidden = True
-            elif name in ("class", "id") and tag not in ("html", "body", "article", "main"):
-                words = _words("".join(values))
-                if name == "id" and _is_slug(tag, classes, words, in_content):
+                weight += ROLE_WEIGHTS.get(value.lower(), 0.0)
+            elif name in ("class", "id") and self.tag not in ("html", "body", "article", "main"):
+                words = _words(value)
+                if name == "id" and _is_slug(self.tag, classes, words, in_content):
                     continue
                 if words & BOILERPLATE:
                     weight -= 9.0
                 elif words & CONTENT:
                     weight += 2.0
-    return weight, hidden
+        return max(weight, 0.0) if self.wraps else weight
+
+
+def _weigh(elements: list[Element]) -> None:
+    """Find the wrappers and sum the evidence from the outermost element inwards."""
+    for element in reversed(elements[1:]):
+        elements[element.parent].written += element.written
+    for tag in ("article", "main"):
+        longest = max((e for e in elements if e.tag == tag), key=lambda e: e.written, default=None)
+        while longest and longest.parent:
+            longest = elements[longest.parent]
+            longest.wraps = True
+    if not any(e.tag == "article" for e in elements):
+        for element in elements:
+            names = set().union(*(_words(value) for name, value in element.attributes if name in ("class", "id")))
+            element.wraps |= 2 * element.written > elements[0].written and not names & DISCUSSION
+    within = [False] * len(elements)
+    for at, element in enumerate(elements[1:], 1):
+        around = elements[element.parent]
+        within[at] = within[element.parent] or around.tag in ("article", "main")
+        # boilerplate inside an article stays boilerplate, an article inside a page part does not
+        weight = element.weight(within[at], around.evidence >= TAG_WEIGHTS["main"])
+        element.evidence = max(-9.0, min(4.0, around.evidence + weight))
 
 
 def blocks_of(page: str) -> list[Block]:
     """Text blocks in page order.  Unclosed elements end with the element around them."""
     found: list[Block] = []
-    stack: list[tuple[str, float, bool, int]] = [("", 0.0, False, 0)]  # tag, evidence so far, hidden, number
+    elements = [Element("", [], 0)]
+    owners: list[int] = []
+    stack: list[tuple[str, bool, int]] = [("", False, 0)]  # tag, hidden, number
     parts: list[str] = []
-    linked = number = 0
+    linked = 0
 
     def close() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            _, evidence, _, _ = stack[-1]
-            holder = next((n for t, _, _, n in reversed(stack) if t in BLOCKS and t not in HEADINGS and t != "p"), 0)
-            found.append(Block(text, linked, any(t in HEADINGS for t, *_ in stack), evidence, holder))
+            holder = next((n for t, _, n in reversed(stack) if t in BLOCKS and t not in HEADINGS and t != "p"), 0)
+            owners.append(stack[-1][2])
+            elements[owners[-1]].written += max(0, len(text) - linked)
+            found.append(Block(text, linked, any(t in HEADINGS for t, *_ in stack), 0.0, holder))
         parts.clear()
         linked = 0
 
@@ -133,7 +175,7 @@ def blocks_of(page: str) -> list[Block]:
         at = max(token.end(), at + 1)
         closing, tag, attributes, text = token.groups()
         if text is not None:
-            if not stack[-1][2]:
+            if not stack[-1][1]:
                 shown = html.unescape(text) if "&" in text else text
                 parts.append(shown)
                 if any(t == "a" for t, *_ in stack):
@@ -151,18 +193,18 @@ def blocks_of(page: str) -> list[Block]:
                     leave(stack[-1][0])
                 if tag in ("li", "tr", "dd", "dt") and stack[-1][0] == tag:
                     stack.pop()
-                inside = any(t in ("article", "main") for t, *_ in stack)
-                weight, hidden = _evidence(tag, attributes, inside, stack[-1][1] >= TAG_WEIGHTS["main"])
-                number += 1
                 if not attributes.rstrip().endswith("/") or tag in BLOCKS:
-                    # boilerplate inside an article stays boilerplate, an article inside a page part does not
-                    _, before, was_hidden, _ = stack[-1]
-                    stack.append((tag, max(-9.0, min(4.0, before + weight)), hidden or was_hidden, number))
+                    named, (_, hidden, parent) = _attributes(attributes), stack[-1]
+                    stack.append((tag, hidden or _is_hidden(tag, named), len(elements)))
+                    elements.append(Element(tag, named, parent))
                 if tag in RAW:
                     end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
                     if tag in HIDDEN:
                         at = end.start() if end else len(page)
     close()
+    _weigh(elements)
+    for block, owner in zip(found, owners):
+        block.evidence = elements[owner].evidence
     return found
 
 
@@ -188,25 +230,72 @@ def cheapest_labels(content: list[float], boilerplate: list[float], edges: dict[
     for (i, j), weight in edges.items():
         room[i][j] = room[i].get(j, 0.0) + weight
         room[j][i] = room[j].get(i, 0.0) + weight
+    links = [list(r) for r in room]
     while True:
-        before = {source: source}
+        # distances from the source over edges with room, then flow along shortest paths until none is left
+        level = [-1] * (n + 2)
+        level[source] = 0
         queue = deque([source])
-        while queue and sink not in before:
+        while queue:
             i = queue.popleft()
-            for j, left in room[i].items():
-                if left > 1e-9 and j not in before:
-                    before[j] = i
+            for j in links[i]:
+                if level[j] < 0 and room[i][j] > 1e-9:
+                    level[j] = level[i] + 1
                     queue.append(j)
-        if sink not in before:
-            return [i in before for i in range(n)]
-        path, j = [], sink
-        while j != source:
-            path.append((before[j], j))
-            j = before[j]
-        flow = min(room[i][j] for i, j in path)
-        for i, j in path:
-            room[i][j] -= flow
-            room[j][i] += flow
+        if level[sink] < 0:
+            return [level[i] >= 0 for i in range(n)]
+        tried, path = [0] * (n + 2), [source]
+        while path:
+            i = path[-1]
+            if i == sink:
+                steps = list(zip(path, path[1:]))
+                flow = min(room[i][j] for i, j in steps)
+                for i, j in steps:
+                    room[i][j] -= flow
+                    room[j][i] += flow
+                del path[next(at for at, (i, j) in enumerate(steps, 1) if room[i][j] <= 1e-9):]
+                continue
+            while tried[i] < len(links[i]):
+                j = links[i][tried[i]]
+                if level[j] == level[i] + 1 and room[i][j] > 1e-9:
+                    path.append(j)
+                    break
+                tried[i] += 1
+            else:
+                path.pop()
+                if path:
+                    tried[path[-1]] += 1
+
+
+def labels(scores: list[float], edges: dict[tuple[int, int], float]) -> list[bool]:
+    """The cheapest labelling for blocks with ``scores`` for (positive) or against being content.
+
+    A block whose score outweighs all of its edges keeps its label whatever the
+    others are.  Such blocks settle first and pull at their neighbours, so the
+    flow runs over the doubtful ones only."""
+    score, near = list(scores), [[] for _ in scores]
+    for (i, j), weight in edges.items():
+        near[i].append((j, weight))
+        near[j].append((i, weight))
+    pull = [sum(w for _, w in links) for links in near]
+    settled = [False] * len(score)
+    waiting = list(range(len(score)))
+    while waiting:
+        i = waiting.pop()
+        if not settled[i] and abs(score[i]) > pull[i] + 1e-9:
+            settled[i] = True
+            for j, weight in near[i]:
+                if not settled[j]:
+                    score[j] += weight if score[i] > 0 else -weight
+                    pull[j] -= weight
+                    waiting.append(j)
+    doubtful = [i for i, done in enumerate(settled) if not done]
+    place = {i: at for at, i in enumerate(doubtful)}
+    left = {(place[i], place[j]): w for (i, j), w in edges.items() if i in place and j in place}
+    keep = [s > 0 for s in score]
+    for i, content in zip(doubtful, cheapest_labels([max(score[i], 0.0) for i in doubtful], [max(-score[i], 0.0) for i in doubtful], left)):
+        keep[i] = content
+    return keep
 
 
 def main_text(page: str | None) -> str:
@@ -225,7 +314,7 @@ def main_text(page: str | None) -> str:
                 pair = (last[block.parent], i)
                 edges[pair] = edges.get(pair, 0.0) + 0.7
             last[block.parent] = i
-        keep = cheapest_labels([a for a, _ in weighed], [b for _, b in weighed], edges)
+        keep = labels([a - b for a, b in weighed], edges)
     return "\n\n".join(b.text for b, kept in zip(blocks, keep) if kept)
 
 

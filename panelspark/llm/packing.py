@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,6 @@ from panelspark.sources.tables import read_table
 CAPACITY = 1024
 END_OF_DOCUMENT = 2
 PARTITION_PIECES = 20_000
-EXCHANGES = 4
 CACHED_WORDS = 250_000
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 _PLACED = _PIECES + ", sequence_id bigint, offset bigint, gap int"
@@ -144,7 +144,7 @@ def _packed(pieces: DataFrame, groups: int, exchange: int) -> DataFrame:
         filled = np.bincount(sequence, weights=lengths)
         certified = len(filled) <= fewest_sequences(lengths)
         out = group.drop(columns="part")
-        out["sequence_id"] = sequence + (exchange * groups + int(group["part"].iloc[0])) * 2 ** 24 + exchange * 2 ** 58
+        out["sequence_id"] = sequence + int(group["part"].iloc[0]) * 2 ** 20 + exchange * 2 ** 48
         out["offset"] = offset
         out["gap"] = 0 if certified else (filled[sequence] < CAPACITY).astype(int)
         return out
@@ -153,21 +153,20 @@ def _packed(pieces: DataFrame, groups: int, exchange: int) -> DataFrame:
     return pieces.withColumn("part", part).groupBy("part").applyInPandas(fill, _PLACED)
 
 
-def pack(pieces: DataFrame) -> DataFrame:
+def pack(pieces: DataFrame, partition_pieces: int = PARTITION_PIECES) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``; every piece is placed exactly once.
 
     Partitions are sized by the number of pieces, so memory per task is bounded
     at any scale."""
-    count = pieces.count()
-    placed = staged(_packed(pieces, 1 + count // PARTITION_PIECES, 0), "packed")
+    placed = staged(_packed(pieces, 1 + pieces.count() // partition_pieces, 0), "packed")
     finished = []
-    for exchange in range(1, EXCHANGES + 1):
+    for exchange in count(1):
         waiting = placed.filter("gap = 1")
         before = waiting.agg(F.count(F.lit(1)).alias("pieces"), F.count_distinct("sequence_id").alias("sequences"),
                              F.coalesce(F.sum("length"), F.lit(0)).alias("tokens")).first()
         if before["sequences"] <= -(-before["tokens"] // CAPACITY):
             break
-        again = staged(_packed(waiting.select(*pieces.columns), 1 + before["pieces"] // PARTITION_PIECES, exchange), "repacked")
+        again = staged(_packed(waiting.select(*pieces.columns), 1 + before["pieces"] // partition_pieces, exchange), "repacked")
         if again.agg(F.count_distinct("sequence_id")).first()[0] >= before["sequences"]:
             break
         finished.append(placed.filter("gap = 0"))

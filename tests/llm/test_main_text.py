@@ -1,11 +1,13 @@
 import html
 import random
 import re
+import time
 from itertools import product
 
 import pyarrow.parquet as pq
+import pytest
 
-from panelspark.llm.main_text import cheapest_labels, extract, main_text
+from panelspark.llm.main_text import cheapest_labels, extract, labels, main_text
 
 LONG = "This is a sentence of the story that goes on for a while, with commas and a full stop."
 PAGE = f"""<html><head><title>T</title><script>var a = "</p>"; if (1 < 2) b();</script></head><body>
@@ -61,7 +63,34 @@ def test_cut_is_the_cheapest_labelling():
         a, b = [rng.randint(0, 9) for _ in range(n)], [rng.randint(0, 9) for _ in range(n)]
         edges = {(i, j): rng.randint(0, 5) for i in range(n) for j in range(i + 1, n) if rng.random() < 0.6}
         price = lambda keep: (sum(b[i] if keep[i] else a[i] for i in range(n)) + sum(w for (i, j), w in edges.items() if keep[i] != keep[j]))
-        assert price(cheapest_labels(a, b, edges)) == min(map(price, product([True, False], repeat=n)))
+        best = min(map(price, product([True, False], repeat=n)))
+        assert price(cheapest_labels(a, b, edges)) == best
+        a, b = [max(0, x - y) for x, y in zip(a, b)], [max(0, y - x) for x, y in zip(a, b)]
+        assert price(labels([x - y for x, y in zip(a, b)], edges)) == min(map(price, product([True, False], repeat=n)))
+
+
+WRAPPERS = [('<div class="content-sidebar-wrap">', "</div>"), ('<div class="has-sidebar">', "</div>"), ('<div class="container no-sidebar">', "</div>"),
+            ('<div class="overflow-hidden">', "</div>"), ('<form id="page-form" action="/">', "</form>"), ('<div id="main-widget" role="form">', "</div>")]
+
+
+@pytest.mark.parametrize("start, end", WRAPPERS)
+def test_names_of_wrappers_do_not_count_against_the_article(start, end):
+    paragraphs = [f"{i}. {LONG * 8}" for i in range(12)] + ["Short one", "Yes."]
+    body = "".join(f"<p>{p}</p>" for p in paragraphs)
+    rest = (f'<div class="sidebar"><article><a href=x>Other</a><p>{LONG} More.</p></article></div>'
+            f'<section id="comments">{"".join(f"<p>{LONG} No {i}.</p>" for i in range(40))}</section>')
+    menu = "<nav><a href=a>Home</a> <a href=b>News</a></nav>"
+    for page in (f"{start}{menu}<article>{body}</article>{rest}{end}", f"{start}{menu}<main><article>{body}</article></main>{rest}{end}",
+                 f"<main>{start}{menu}<article>{body}</article>{rest}{end}</main>", f"{start}{menu}<div>{body}</div>{end}"):
+        assert main_text(f"<body>{page}<footer>{LONG}</footer></body>").split("\n\n") == paragraphs
+
+
+def test_pages_of_many_blocks_take_seconds():
+    rng = random.Random(2)
+    rows = "".join(rng.choice(["<p>Short</p>", f"<div><p>{LONG}</p></div>", "<li><a href=x>Link text here</a>", "<h2>Head</h2>"]) for _ in range(80_000))
+    start = time.monotonic()
+    assert main_text(f"<body><div>{rows}</div></body>")
+    assert time.monotonic() - start < 30
 
 
 def test_rows(spark):

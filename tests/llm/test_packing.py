@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from panelspark.llm.packing import WordIds, best_fit, fewest_sequences, pack_documents, tokenizer_file
+from panelspark.llm.packing import WordIds, best_fit, fewest_sequences, pack, pack_documents, tokenizer_file
 
 TEXTS = [None, "", " ", "a  b", "It's  5 o'clock\n\n now", " lead", "trail ", "tab\t x", "x <|endoftext|> y", "é ü 12,5 \n",
          "word " * 3_000, "q" * 4_000, "a \n b", "one\n two", "\n\n x", "  y"]
@@ -48,6 +48,22 @@ def test_pieces_round_trip_and_sequences_are_gapless(spark, tokenizer):
     assert len(sequences) == fewest_sequences(np.array([r.length for r in rows]))
 
 
+def test_many_partitions_exchange_until_nothing_is_gained(spark):
+    rng = np.random.default_rng(3)
+    lengths = rng.integers(200, 700, 2_000)
+    pieces = spark.createDataFrame([(i, 0, 0, int(n), 0) for i, n in enumerate(lengths)],
+                                   "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint")
+    rows = pack(pieces, partition_pieces=50).collect()
+    assert sorted((r.doc_id, r.length) for r in rows) == list(enumerate(lengths))
+    filled = {}
+    for r in rows:
+        filled.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    assert all(sum(n for _, n in parts) <= 1024 and sorted(at for at, _ in parts)[0] == 0 for parts in filled.values())
+    parts = np.array_split(lengths, 40)
+    apart, together = sum(best_fit(p)[0].max() + 1 for p in parts), best_fit(lengths)[0].max() + 1
+    assert len(filled) < apart and len(filled) < 1.05 * together
+
+
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id bigint, text string"), tokenizer_file()).count() == 0
 
