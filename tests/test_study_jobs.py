@@ -152,3 +152,16 @@ def test_regression_summary_year_job(spark, sf001, sample):
     assert r.rss <= base.rss + 1e-9 and r.tss == pytest.approx(base.tss, rel=1e-12)
     qs = np.quantile(resid, [0, 0.25, 0.5, 0.75, 1])
     assert [r.resid_min, r.resid_q1, r.resid_median, r.resid_q3, r.resid_max] == pytest.approx(list(qs), abs=1e-8)
+
+
+def test_unmatched_names_by_hand(spark, tmp_path):
+    """One share name, one cost label and one result label without a population row; all others match."""
+    write = lambda name, rows, schema: spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    write("population_wide", [("Aas", 1, 2), ("Bø (Nord)", 3, 4)], "municipality string, X2019 int, X2020 int")
+    shares = [(" AAS ", 2019), ("Old Town", 2019), ("OLD TOWN ", 2020), ("old town", 2019)]
+    write("supplier_shares", [(m, y, f"s{i}", 1.0, 2.0, "0.5", None, i) for i, (m, y) in enumerate(shares)],
+          "municipality string, year int, name string, revenue double, total_revenue double, market_share string, share_pct string, src_line bigint")
+    write("health_cost_wide", [("0101 Aas", "1", "2"), ("0102 Bø (Nord)", "1", "2")], "municipality string, X2019 string, X2020 string")
+    write("operating_results_wide", [("0101 AAS", "1", "2"), ("0103 Cee", "1", "2"), ("The country", "1", "2")], "municipality string, X2019 string, X2020 string")
+    got = {tuple(r) for r in study.unmatched_names_job(spark, str(tmp_path)).collect()}
+    assert got == {("shares", "OLD TOWN", 3, 2019, 2020), ("health_cost", "bø", 2, 2019, 2020), ("operating_result", "cee", 2, 2019, 2020)}
