@@ -15,7 +15,8 @@ from panelspark.functions.text import key_lower_squish, key_upper_trim
 from panelspark.plans.elections import load_seats
 from panelspark.plans.invoices import load_invoices
 from panelspark.plans.study import unmatched_names_job
-from panelspark.sources.tables import read_table
+from panelspark.session import stage_path
+from panelspark.sources.tables import read_table, save_and_reload
 
 PIECE = 3
 LEAST_SIMILARITY = 0.4
@@ -78,4 +79,6 @@ def unmatched_everywhere(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def name_suggestions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return name_suggestions(unmatched_everywhere(spark, tables_dir), read_table(spark, tables_dir, "population_wide"))
+    """Suggestions for the unmatched names of all sources, which are saved first since the search reads them several times."""
+    unmatched = save_and_reload(unmatched_everywhere(spark, tables_dir), stage_path(spark, tables_dir, "name_suggestions", "unmatched"))
+    return name_suggestions(unmatched, read_table(spark, tables_dir, "population_wide"))
