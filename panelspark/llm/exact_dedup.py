@@ -76,8 +76,15 @@ def _shard(shards: int) -> Column:
     return F.pmod(F.xxhash64("digest"), F.lit(shards)).cast("int")
 
 
-def build_index(rows: DataFrame, shards: int) -> DataFrame:
-    """One row per shard with the perfect hash over the distinct digests of ``rows(doc_id, digest)``."""
+def winners(rows: DataFrame) -> DataFrame:
+    """``digest, keep_id, copies`` of ``rows(doc_id, digest)``: the smallest id and the number of rows of each digest.
+
+    Rows are summed before the shuffle, so a text with millions of copies costs one row a task."""
+    return rows.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("copies"))
+
+
+def build_index(history: DataFrame, shards: int) -> DataFrame:
+    """One row per shard with the perfect hash over the distinct digests of ``history(digest, keep_id, copies)``."""
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         digests = np.frombuffer(b"".join(group["digest"]), np.uint8).reshape(-1, 32)
@@ -87,21 +94,21 @@ def build_index(rows: DataFrame, shards: int) -> DataFrame:
                              "digests": [digests[order].tobytes()], "keep_ids": [group["keep_id"].to_numpy()[order]],
                              "copies": [group["copies"].to_numpy()[order]]})
 
-    # rows are summed per digest before the shuffle, so a text with millions of copies costs one row a task
-    distinct = rows.groupBy("digest").agg(F.coalesce(F.min("doc_id"), F.lit(_NO_ID)).alias("keep_id"), F.count(F.lit(1)).alias("copies"))
-    return distinct.withColumn("shard", _shard(shards)).groupBy("shard").applyInPandas(pack, _INDEX)
+    # pandas would turn ids beside a null into floats and round large ones
+    slots = history.select("digest", F.coalesce("keep_id", F.lit(_NO_ID)).alias("keep_id"), "copies", _shard(shards).alias("shard"))
+    return slots.groupBy("shard").applyInPandas(pack, _INDEX)
 
 
 def look_up(rows: DataFrame, index: DataFrame, shards: int) -> DataFrame:
     """``rows(doc_id, digest)`` with ``keep_id``, ``group_size`` and whether the digest is ``known``.
 
     Shards with many rows are split into pieces that each get a copy of the
-    shard's index, so copies of one text spread over many tasks."""
-    # pandas would turn ids beside a null into floats and round large ones
-    keyed = rows.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_id"), "digest").withColumn("shard", _shard(shards))
+    shard's index, so copies of one text spread over many tasks, with or without ids."""
+    keyed = rows.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_id"), "digest", _shard(shards).alias("shard"),
+                        F.xxhash64(F.monotonically_increasing_id()).alias("deal"))
     pieces = keyed.groupBy("shard").agg(F.ceil(F.count(F.lit(1)) / LOOKUP_ROWS).cast("int").alias("pieces"))
     dealt = (keyed.join(pieces, "shard")
-             .select("shard", F.pmod(F.xxhash64("doc_id"), F.col("pieces")).cast("int").alias("piece"), "doc_id", "digest"))
+             .select("shard", F.pmod("deal", F.col("pieces")).cast("int").alias("piece"), "doc_id", "digest"))
     copies = (pieces.join(index, "shard", "left").withColumnRenamed("shard", "of_shard")
               .withColumn("of_piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))))
 
@@ -123,6 +130,25 @@ def look_up(rows: DataFrame, index: DataFrame, shards: int) -> DataFrame:
     return found.select(F.when(F.col("row.doc_id") != _NO_ID, F.col("row.doc_id")).alias("doc_id"), "row.digest", F.when(F.col("known") & (F.col("keep_id") != _NO_ID), F.col("keep_id")).alias("keep_id"), "group_size", "known")
 
 
+def _shards(rows: DataFrame) -> int:
+    return 1 + rows.count() // SHARD_DIGESTS
+
+
+def first_copies(rows: DataFrame) -> DataFrame:
+    """``winners`` of the stored table ``rows(doc_id, digest)``, found by looking the later half up in the earlier one.
+
+    Later rows whose digest has a slot only add to its copies; the others are
+    grouped among themselves.  Rows without an id count as later."""
+    middle = rows.agg(F.percentile_approx("doc_id", 0.5)).first()[0]
+    early = F.coalesce(F.col("doc_id") <= F.lit(middle).cast("bigint"), F.lit(False))
+    history = staged(winners(rows.filter(early)), "history")
+    shards = _shards(history)
+    later = staged(look_up(rows.filter(~early), build_index(history, shards), shards), "later")
+    repeats = later.filter("known").groupBy("digest").agg(F.count(F.lit(1)).alias("more"))
+    grown = history.join(repeats, "digest", "left").select("digest", "keep_id", (F.col("copies") + F.coalesce("more", F.lit(0))).alias("copies"))
+    return grown.unionByName(winners(later.filter("NOT known")))
+
+
 def deduplicate(docs: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
@@ -133,22 +159,23 @@ def deduplicate(docs: DataFrame, history: DataFrame | None = None) -> DataFrame:
     be kept in a group where no row has one.  Rows that repeat an id and a text
     are judged alike."""
     rows = staged(docs.select("doc_id", text_digest().alias("digest")), "digests")
-    shards = 1 + rows.count() // SHARD_DIGESTS
     repeats = None
     if history is not None:
-        known = staged(history.select("doc_id", text_digest().alias("digest")), "history")
-        old_shards = 1 + known.count() // SHARD_DIGESTS
-        seen = staged(look_up(rows, build_index(known, old_shards), old_shards), "seen")
+        known = staged(winners(history.select("doc_id", text_digest().alias("digest"))), "accepted")
+        shards = _shards(known)
+        seen = staged(look_up(rows, build_index(known, shards), shards), "seen")
         repeats, rows = seen.filter("known"), seen.filter("NOT known").select("doc_id", "digest")
-    fresh = look_up(rows, build_index(rows, shards), shards).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
+    first = staged(first_copies(rows), "first-copies")
+    shards = _shards(first)
+    fresh = look_up(rows, build_index(first, shards), shards).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
     out = fresh if repeats is None else fresh.unionByName(repeats.withColumn("kept", F.lit(False)))
     return out.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
 def keep_first_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, all columns unchanged; one row of every text, whether its id is null or repeated."""
-    kept = deduplicate(docs).filter("kept").select(
-        F.col("doc_id").alias("_kept_id"), F.unhex("text_sha256").alias("_kept_digest")).distinct()
+    rows = staged(docs.select("doc_id", text_digest().alias("digest")), "digests")
+    kept = first_copies(rows).select(F.col("keep_id").alias("_kept_id"), F.col("digest").alias("_kept_digest"))
     same = F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_text_digest") == F.col("_kept_digest"))
     return (docs.withColumn("_text_digest", text_digest()).join(kept, same, "left_semi")
             .dropDuplicates(["doc_id", "_text_digest"]).drop("_text_digest"))

@@ -4,6 +4,7 @@ import re
 import numpy as np
 import pytest
 
+from panelspark.llm import exact_dedup
 from panelspark.llm.exact_dedup import deduplicate, find_slots, keep_first_copies, perfect_hash
 
 TEXTS = ["a  b", "a b", "a\tb", None, "", " ", "x" * 50_000, "x" * 50_000, "A b", " ", "a b"]
@@ -25,6 +26,26 @@ def test_matches_grouping_by_text(spark):
     assert {tuple(r) for r in deduplicate(frame(spark, rows)).collect()} == brute(rows)
 
 
+def test_later_rows_are_looked_up_in_earlier_ones(spark, monkeypatch):
+    # small shards and pieces, so that copies of one text meet several of both
+    monkeypatch.setattr(exact_dedup, "SHARD_DIGESTS", 5)
+    monkeypatch.setattr(exact_dedup, "LOOKUP_ROWS", 7)
+    looked_up = []
+    real = exact_dedup.look_up
+
+    def watched(rows, index, shards):
+        found = real(rows, index, shards)
+        looked_up.append({r.doc_id: r.known for r in found.collect()})
+        return found
+
+    monkeypatch.setattr(exact_dedup, "look_up", watched)
+    rows = [(i, "common" if i % 3 == 0 else f"early {i % 7}" if i < 50 or i % 2 else f"late {i % 5}") for i in range(100)]
+    assert {tuple(r) for r in deduplicate(frame(spark, rows)).collect()} == brute(rows)
+    later = looked_up[0]
+    assert min(later) == 50 and max(later) == 99
+    assert later[99] and {t.split()[0] for i, t in rows if i in later and not later[i]} == {"late"}
+
+
 def test_history_wins_and_new_texts_group_separately(spark):
     got = {r.doc_id: (r.keep_id, r.kept) for r in
            deduplicate(frame(spark, [(1, "old"), (2, "new"), (3, "new")]), frame(spark, [(90, "old"), (91, "other")])).collect()}
