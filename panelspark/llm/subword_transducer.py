@@ -1,12 +1,14 @@
 """SentencePiece encoding and decoding by weighted finite-state transduction.
 
-A model is compiled into three machines.  The normaliser marks spaces and adds
-the leading one.  The piece machine reads characters and emits pieces; its
+A model is compiled into three machines.  The normaliser rewrites characters by
+the model's own rules, the longest match first, marks spaces and adds the
+leading one.  The piece machine reads characters and emits pieces; its
 states remember the last piece.  The fallback machine emits bytes for characters
 without a piece.  Composed with an input they span a lattice of all ways to read
 it, and the encoding is the lattice's shortest path in the tropical semiring.
 
-Unigram models weigh an arc by the piece's negative log-probability.  Merge
+Unigram models weigh an arc by the piece's negative log-probability; a character
+without a piece costs ``UNKNOWN_COST`` more than the least likely piece.  Merge
 (BPE) models have no such weights: there an arc from piece ``a`` to piece ``b``
 weighs 0 if merging the characters of ``a + b`` gives back exactly ``a, b``, and
 is missing otherwise.  One path is left, and it is the model's encoding.
@@ -36,6 +38,8 @@ CACHED_WORDS, CACHED_PAIRS = 250_000, 1_000_000
 WORDS_AT_ONCE, LONG_WORD = 50_000, 500
 #: Remembered answers of the merge machine that whole batches look up, as a power of two.
 SLOT_BITS = 20
+#: What an unknown character costs in a unigram model, on top of the costliest piece; the library's own constant.
+UNKNOWN_COST = 10.0
 _WORD = re.compile(f"{SPACE}*+[^{SPACE}]+|{SPACE}+")
 
 
@@ -43,12 +47,13 @@ class Transducer:
     """Encoder and decoder compiled from the content of a SentencePiece model file."""
 
     def __init__(self, model: bytes):
-        from sentencepiece import sentencepiece_model_pb2
+        from sentencepiece import SentencePieceNormalizer, sentencepiece_model_pb2
         spec = sentencepiece_model_pb2.ModelProto()
         spec.ParseFromString(model)
         self.merges = spec.trainer_spec.model_type == 2
-        if spec.trainer_spec.model_type not in (1, 2) or spec.normalizer_spec.precompiled_charsmap:
-            raise ValueError("only unigram and merge models with identity normalisation are supported")
+        if spec.trainer_spec.model_type not in (1, 2) or spec.trainer_spec.treat_whitespace_as_suffix:
+            raise ValueError("only unigram and merge models with spaces before words are supported")
+        self._compile_rules(SentencePieceNormalizer(model_proto=model).decompile() if spec.normalizer_spec.precompiled_charsmap else [])
         self.prefix = spec.normalizer_spec.add_dummy_prefix
         self.squeeze = spec.normalizer_spec.remove_extra_whitespaces
         kinds = sentencepiece_model_pb2.ModelProto.SentencePiece
@@ -59,12 +64,15 @@ class Transducer:
             if piece.type == kinds.BYTE:
                 self.bytes[int(piece.piece[1:-1], 16)] = i
                 self.surface[i] = bytes([int(piece.piece[1:-1], 16)])
-            elif piece.type in (kinds.NORMAL, kinds.USER_DEFINED):
+            elif piece.type == kinds.USER_DEFINED or SPACE in piece.piece.lstrip(SPACE):
+                raise ValueError(f"pieces defined by users or across words are not supported: {piece.piece!r}")
+            elif piece.type == kinds.NORMAL:
                 self.ids[piece.piece], self.scores[piece.piece] = i, piece.score
                 self.surface[i] = piece.piece.replace(SPACE, " ").encode()
             elif piece.type == kinds.UNKNOWN:
                 self.unknown = i
                 self.surface[i] = " ⁇ ".encode()
+        self.unknown_weight = UNKNOWN_COST - min(self.scores.values(), default=0.0)
         self.prefixes = {piece[:n] for piece in self.ids for n in range(1, len(piece))}
         self.words: dict[str, bytes] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
@@ -86,10 +94,33 @@ class Transducer:
         self.weights[list(self.ids.values())] = [-self.scores[text] for text in self.ids]
         self.slots, self.answers = np.full(1 << SLOT_BITS, -1), np.zeros(1 << SLOT_BITS, bool)
 
+    def _compile_rules(self, rules: list[tuple[str, str]]) -> None:
+        """The normaliser: a rule can only apply to a character with a rule of its own or one before a continuation."""
+        self.rules = dict(rules)
+        self.longest_rule = max(map(len, self.rules), default=0)
+        single = "".join(map(re.escape, sorted(text for text in self.rules if len(text) == 1)))
+        later = "".join(map(re.escape, sorted({c for text in self.rules for c in text[1:]})))
+        spans = ([f".[{later}]+"] if later else []) + ([f"[{single}]"] if single else [])
+        self.changing = re.compile("|".join(spans), re.DOTALL) if spans else None
+
+    def _rewrite(self, span: re.Match) -> str:
+        """A span of characters after the rules, from the left and the longest match first."""
+        text, at, out = span[0], 0, []
+        while at < len(text):
+            size = next((n for n in range(min(self.longest_rule, len(text) - at), 0, -1) if text[at:at + n] in self.rules), 0)
+            out.append(self.rules[text[at:at + size]] if size else text[at])
+            at += size or 1
+        return "".join(out)
+
     def normalise(self, text: str) -> str:
+        some = bool(text)
+        if self.changing:
+            text = self.changing.sub(self._rewrite, text)
         if self.squeeze:
             text = " ".join(filter(None, text.split(" ")))
-        return (SPACE if self.prefix and text else "") + text.replace(" ", SPACE)
+            some = bool(text)
+        marked = (SPACE if self.prefix and some else "") + text.replace(" ", SPACE)
+        return marked.rstrip(SPACE) if self.squeeze else marked
 
     def _merged(self, symbols: list[str]) -> list[str]:
         """Join the neighbours with the best-scored piece, leftmost first, until none is left."""
@@ -128,8 +159,7 @@ class Transducer:
                         if best[end] is None and follows(before, piece):
                             best[end] = (0.0, piece)
                     else:
-                        # a character without a piece costs more than any path of pieces
-                        weight = so_far - scores.get(piece, -1e4)
+                        weight = so_far - scores.get(piece, -self.unknown_weight)
                         if best[end] is None or weight < best[end][0]:
                             best[end] = (weight, piece)
                 if piece not in prefixes:
@@ -207,7 +237,7 @@ class Transducer:
                 use = use[self._follow(through[a[use]], p[use])]
                 weight = np.zeros(len(use))
             else:
-                weight = cost[a] + np.where(p < len(self.weights), self.weights[np.minimum(p, len(self.weights) - 1)], 1e4)
+                weight = cost[a] + np.where(p < len(self.weights), self.weights[np.minimum(p, len(self.weights) - 1)], self.unknown_weight)
                 use = np.flatnonzero(weight < cost[b])
                 weight = weight[use]
             cost[b[use]], through[b[use]], origin[b[use]] = weight, p[use], a[use]
@@ -255,8 +285,12 @@ class Transducer:
         new = self.compose(list({word for words, ids in zip(split, found) for word, packed in zip(words, ids) if packed is None}))
         if len(self.words) + len(new) <= CACHED_WORDS:
             self.words.update(new)
-        return [np.frombuffer(b"".join([new[word] if packed is None else packed for word, packed in zip(words, ids)]), "<i4")
-                for words, ids in zip(split, found)]
+        coded = [np.frombuffer(b"".join([new[word] if packed is None else packed for word, packed in zip(words, ids)]), "<i4")
+                 for words, ids in zip(split, found)]
+        if self.bytes:
+            return coded
+        # a run of unknown characters is one id, also across words
+        return [ids[(ids != self.unknown) | (np.append(-1, ids[:-1]) != self.unknown)] for ids in coded]
 
     def encode(self, text: str) -> np.ndarray:
         return self.encode_all([text])[0]
