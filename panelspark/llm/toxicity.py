@@ -10,6 +10,9 @@ A document is as toxic as its worst passage, so one insult in a long text
 counts.  In training, a toxic document's label therefore goes to its
 highest-scoring passage, after a first pass over all of its passages.
 
+Scores are calibrated on all training rows: each gets its logit from a model
+that was trained without it.
+
 Once trained, embedding times softmax weight is one number per n-gram.  Only
 this array of ``2**BITS`` floats travels to the executors.
 """
@@ -28,6 +31,8 @@ DIMENSIONS = 4
 PASSAGE_WORDS = 4
 THRESHOLD = 0.7
 CACHED_WORDS = 300_000
+#: Parts of the training rows that are left out in turn for calibration.
+FOLDS = 4
 
 
 def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -99,7 +104,10 @@ class _Passages:
     def __init__(self, texts: list[str | None]):
         split = [(t or "").lower().split() for t in texts]
         index = {w: i for i, w in enumerate(dict.fromkeys(w for words in split for w in words))}
-        self.grams, self.counts = subwords(list(index))
+        self.texts = len(split)
+        grams, self.counts = subwords(list(index)) if index else (np.zeros(0, np.int64), np.zeros(0, np.int64))
+        # only buckets that occur are trained; the others keep the weight 0
+        self.buckets, self.grams = np.unique(grams, return_inverse=True)
         self.first = np.cumsum(self.counts) - self.counts
         self.words = np.array([index[w] for words in split for w in words], np.int64)
         sizes = [min(PASSAGE_WORDS, len(words) - i) for words in split for i in range(0, len(words), PASSAGE_WORDS)]
@@ -114,6 +122,12 @@ class _Passages:
         words = np.add.reduceat(weights[self.grams], self.first) / self.counts
         return np.add.reduceat(words[self.words], self.bounds[:-1]) / np.diff(self.bounds)
 
+    def worst(self, logits: np.ndarray) -> np.ndarray:
+        """Highest passage logit of each text; 0 for texts without words."""
+        worst = np.full(self.texts, -np.inf)
+        np.maximum.at(worst, self.owner, logits)
+        return np.where(np.isfinite(worst), worst, 0.0)
+
     def __len__(self) -> int:
         return len(self.owner)
 
@@ -126,37 +140,25 @@ class _Passages:
         return self.grams[self._ranges(self.first[words], counts)], share, np.add.reduceat(counts, np.cumsum(sizes) - sizes)
 
 
-def train(texts: list[str | None], labels: np.ndarray, seed: int = 7, epochs: int = 5) -> ToxicityModel:
-    """Fit on four fifths of the texts and calibrate on the rest."""
-    labels = np.asarray(labels, np.int64)
-    # what can be said without examples of both classes: nothing is rejected
-    constant = ToxicityModel(np.zeros(1 << BITS, np.float32), 0.0, 0.0, -3.0)
-    if len(set(labels.tolist())) < 2:
-        return constant
+def _learn(passages: _Passages, label: np.ndarray, used: np.ndarray, seed: int, epochs: int) -> tuple[np.ndarray, float]:
+    """Weight of every trained bucket and the bias, from the ``used`` passages with their texts' ``label``."""
     rng = np.random.default_rng(seed)
-    held = np.arange(len(texts)) % 5 == 4
-    if len(set(labels[held].tolist())) < 2:
-        held[:] = False
-    passages = _Passages([t for t, h in zip(texts, held) if not h])
-    if not len(passages):
-        return constant
-    doc_label = labels[~held]
-    label = doc_label[passages.owner]
-    embedding = rng.normal(0, 0.01, (1 << BITS, DIMENSIONS)).astype(np.float32)
+    buckets = len(passages.buckets)
+    embedding = rng.normal(0, 0.01, (buckets, DIMENSIONS)).astype(np.float32)
     softmax = rng.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32)
     bias = np.zeros(2, np.float32)
-    squares = np.full((1 << BITS, DIMENSIONS), 1e-6, np.float32)
+    squares = np.full((buckets, DIMENSIONS), 1e-6, np.float32)
     softmax_squares = np.full((DIMENSIONS, 2), 1e-6, np.float32)
     for epoch in range(epochs):
         if epoch == 0:
-            chosen = np.arange(len(passages))
+            chosen = np.flatnonzero(used)
         else:
             # a toxic document answers for its worst passage only; clean ones for their worst and some others
             logit = passages.logits(embedding @ (softmax[:, 1] - softmax[:, 0]))
             order = np.lexsort((-logit, passages.owner))
             first = order[np.flatnonzero(np.diff(passages.owner[order], prepend=-1))]
-            others = np.flatnonzero((label == 0) & (rng.random(len(label)) < 0.15))
-            chosen = np.concatenate([first, others])
+            others = np.flatnonzero((label == 0) & used & (rng.random(len(label)) < 0.15))
+            chosen = np.concatenate([first[used[first]], others])
         positives = int(label[chosen].sum())
         weight = max(1.0, min(50.0, (len(chosen) - positives) / max(1, positives) / 4))
         rng.shuffle(chosen)
@@ -174,20 +176,37 @@ def train(texts: list[str | None], labels: np.ndarray, seed: int = 7, epochs: in
             softmax_squares += step ** 2
             pull = error @ softmax.T
             for d in range(DIMENSIONS):
-                change = np.bincount(ids, weights=np.repeat(pull[:, d], sizes) * share, minlength=1 << BITS).astype(np.float32)
+                change = np.bincount(ids, weights=np.repeat(pull[:, d], sizes) * share, minlength=buckets).astype(np.float32)
                 squares[:, d] += change ** 2
                 embedding[:, d] -= 0.3 * change / np.sqrt(squares[:, d])
             softmax -= 0.05 * step / np.sqrt(softmax_squares)
             bias -= 0.05 * error.mean(axis=0)
-    model = ToxicityModel((embedding @ (softmax[:, 1] - softmax[:, 0])).astype(np.float32), float(bias[1] - bias[0]), 1.0, 0.0)
-    _calibrate(model, [t for t, h in zip(texts, held) if h] or texts, labels[held] if held.any() else labels)
-    return model
+    return embedding @ (softmax[:, 1] - softmax[:, 0]), float(bias[1] - bias[0])
 
 
-def _calibrate(model: ToxicityModel, texts: list[str | None], labels: np.ndarray) -> None:
-    """Logistic fit of the labels on the worst passage's logit, by Newton steps."""
-    scores = WordScores(model.weights)
-    raw = model.worst_passages(texts, scores)
+def train(texts: list[str | None], labels: np.ndarray, seed: int = 7, epochs: int = 8) -> ToxicityModel:
+    """Fit on all texts; calibrate on the logits that each text gets from a model trained without its fold."""
+    labels = np.asarray(labels, np.int64)
+    passages = _Passages(texts)
+    # what can be said without two examples of both classes: nothing is rejected
+    if not len(passages) or np.bincount(labels, minlength=2).min() < 2:
+        return ToxicityModel(np.zeros(1 << BITS, np.float32), 0.0, 0.0, -3.0)
+    label = labels[passages.owner]
+    fold = np.zeros(len(labels), np.int64)
+    for value in (0, 1):
+        fold[labels == value] = np.arange((labels == value).sum()) % FOLDS
+    unseen = np.zeros(len(labels))
+    for k in range(FOLDS):
+        weights, bias = _learn(passages, label, (fold != k)[passages.owner], seed + 1 + k, epochs)
+        unseen[fold == k] = (passages.worst(passages.logits(weights)) + bias)[fold == k]
+    trained, bias = _learn(passages, label, np.ones(len(label), bool), seed, epochs)
+    weights = np.zeros(1 << BITS, np.float32)
+    weights[passages.buckets] = trained
+    return ToxicityModel(weights, bias, *_calibrate(unseen, labels))
+
+
+def _calibrate(raw: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """Slope and offset of a logistic fit of the labels on the worst passages' logits, by Newton steps."""
     centre, spread = raw.mean(), raw.std() or 1.0
     x = np.stack([(raw - centre) / spread, np.ones(len(raw))], axis=1)
     fit = np.zeros(2)
@@ -195,7 +214,7 @@ def _calibrate(model: ToxicityModel, texts: list[str | None], labels: np.ndarray
         p = 1 / (1 + np.exp(-np.clip(x @ fit, -30, 30)))
         slope = x.T @ (labels - p) - 0.1 * fit
         fit += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2), slope)
-    model.slope, model.offset = fit[0] / spread, fit[1] - fit[0] * centre / spread
+    return fit[0] / spread, fit[1] - fit[0] * centre / spread
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -4,7 +4,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
-from panelspark.llm.toxicity import toxicity_scores, without_toxic
+from panelspark.llm.toxicity import THRESHOLD, WordScores, toxicity_scores, train, without_toxic
 
 
 @pytest.fixture(scope="module")
@@ -48,3 +48,16 @@ def test_without_examples_nothing_is_toxic(tables):
     docs, labels = tables
     assert without_toxic(docs.limit(5), labels.limit(0)).count() == 5
     assert toxicity_scores(docs.limit(0), labels).count() == 0
+
+
+def test_few_examples_are_enough_to_reject_and_one_is_not():
+    # the insult is made up for the test
+    rng = random.Random(3)
+    clean = [" ".join("".join(rng.choices("aeioumnprst", k=5)) for _ in range(40)) for _ in range(200)]
+    labels = np.array([i % 10 == 0 for i in range(200)]).astype(int)
+    texts = [text + " blorghead" if toxic else text for text, toxic in zip(clean, labels)]
+    model = train(texts[:150], labels[:150])
+    flagged = model.probability(model.worst_passages(texts[150:], WordScores(model.weights))) >= THRESHOLD
+    assert flagged.tolist() == labels[150:].astype(bool).tolist()
+    one = train(texts[:10], labels[:10])
+    assert one.probability(one.worst_passages(["blorghead", None, ""], WordScores(one.weights))).max() < THRESHOLD
