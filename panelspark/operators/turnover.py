@@ -54,6 +54,22 @@ def share_turnover(aligned: DataFrame, keys: Sequence[str], year: str) -> DataFr
     )
 
 
+def switches(aligned: DataFrame, keys: Sequence[str], year: str, item: str) -> DataFrame:
+    """Share that moves between items per (keys, year): ``from_item``, ``to_item`` and ``moved``.
+
+    Each loser's loss is spread over the gainers in proportion to their gains,
+    and what a group loses or gains beyond the smaller of its two totals moves
+    nowhere.  ``aligned`` comes from ``align_previous_period``.  A group makes
+    one row per loser and gainer, which is what the result consists of."""
+    changed = aligned.select(*keys, year, item, (F.col("share_t") - F.col("share_tm1")).alias("_change"))
+    gain, loss = F.greatest("_change", F.lit(0.0)), F.greatest(-F.col("_change"), F.lit(0.0))
+    totals = changed.groupBy(*keys, year).agg(F.greatest(F.sum(gain), F.sum(loss)).alias("_larger"))
+    losers = changed.filter("_change < 0").select(*keys, year, F.col(item).alias("from_item"), (-F.col("_change")).alias("_lost"))
+    gainers = changed.filter("_change > 0").select(*keys, year, F.col(item).alias("to_item"), F.col("_change").alias("_gained"))
+    return (losers.join(totals, [*keys, year]).join(gainers, [*keys, year])
+            .select(*keys, year, "from_item", "to_item", (F.col("_lost") * F.col("_gained") / F.col("_larger")).alias("moved")))
+
+
 def entries_exits(lines: DataFrame, keys: Sequence[str], year: str, item: str) -> DataFrame:
     """Per (keys, year) with lines in ``year`` or ``year - 1``: items that enter,
     leave or stay.  Presence counts, whatever the line's values."""

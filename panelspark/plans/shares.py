@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.shares import finite, raw_share, resolved_share
 from panelspark.functions.text import key_upper_trim
-from panelspark.operators.turnover import align_previous_period, entries_exits, share_turnover
+from panelspark.operators.turnover import align_previous_period, entries_exits, share_turnover, switches
 from panelspark.sources.tables import read_table
 
 SHARE_LINE_COLUMNS = ("municipality", "revenue", "total_revenue", "market_share", "share_pct", "src_line")
@@ -63,6 +63,18 @@ def finite_max(kept: DataFrame) -> DataFrame:
     return kept.groupBy("municipality_key", "year").agg(F.max(finite(F.col("total_revenue"))).alias("total_revenue"))
 
 
+def supplier_switches(kept: DataFrame) -> DataFrame:
+    """Per year and pair of suppliers, the market share and revenue that moved from one to the other.
+
+    ``moved_share`` adds up municipal markets, so 1 is one whole market;
+    ``moved_revenue`` weighs each by that market's total revenue, 0 if unknown."""
+    aligned = align_previous_period(resolved_shares(kept), ["municipality_key"], "year", "name", "share")
+    moved = switches(aligned, ["municipality_key"], "year", "name").join(finite_max(kept), ["municipality_key", "year"], "left")
+    return moved.groupBy("year", F.col("from_item").alias("from_supplier"), F.col("to_item").alias("to_supplier")).agg(
+        F.count(F.lit(1)).alias("num_municipalities"), F.sum("moved").alias("moved_share"),
+        F.sum(F.col("moved") * F.coalesce("total_revenue", F.lit(0.0))).alias("moved_revenue"))
+
+
 def load_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "supplier_shares")
 
@@ -104,3 +116,7 @@ def finite_max_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def supplier_entries_exits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = dedupe_keep_first(load_shares(spark, tables_dir))
     return entries_exits(kept, ["municipality_key"], "year", "name")
+
+
+def supplier_switches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return supplier_switches(dedupe_keep_first(load_shares(spark, tables_dir)))

@@ -139,6 +139,18 @@ SHARE_TURNOVER_SQL = _with(_ALIGNED, """
 SELECT municipality_key, year, tvd, least(greatest(1.0 - tvd, 0.0), 1.0) AS loyalty
 FROM (SELECT municipality_key, year, 0.5 * SUM(abs(share_t - share_tm1)) AS tvd FROM aligned GROUP BY ALL)""")
 
+SUPPLIER_SWITCHES_SQL = _with(_ALIGNED + """,
+changed AS (SELECT municipality_key, year, name, share_t - share_tm1 AS change FROM aligned),
+totals AS (SELECT municipality_key, year, greatest(SUM(greatest(change, 0.0)), SUM(greatest(-change, 0.0))) AS larger
+           FROM changed GROUP BY ALL),
+revenue AS (SELECT municipality_key, year, MAX(CASE WHEN isfinite(total_revenue) THEN total_revenue END) AS total
+            FROM kept GROUP BY ALL)""", """
+SELECT l.year, l.name AS from_supplier, g.name AS to_supplier, COUNT(*) AS num_municipalities,
+       SUM(-l.change * g.change / larger) AS moved_share, SUM(-l.change * g.change / larger * COALESCE(total, 0.0)) AS moved_revenue
+FROM changed l JOIN changed g USING (municipality_key, year) JOIN totals USING (municipality_key, year)
+     LEFT JOIN revenue USING (municipality_key, year)
+WHERE l.change < 0 AND g.change > 0 GROUP BY ALL""")
+
 SUPPLIER_ENTRIES_EXITS_SQL = _with(share_lines_ctes() + """,
 cur AS (SELECT DISTINCT municipality_key, year, name FROM kept),
 prev AS (SELECT DISTINCT municipality_key, year + 1 AS year, name FROM kept),
@@ -386,6 +398,7 @@ STATEMENTS = {
     "align_previous_period": ALIGN_PREVIOUS_PERIOD_SQL,
     "share_turnover": SHARE_TURNOVER_SQL,
     "supplier_entries_exits": SUPPLIER_ENTRIES_EXITS_SQL,
+    "supplier_switches": SUPPLIER_SWITCHES_SQL,
     "population_long": POPULATION_LONG_SQL,
     "panel_spine": PANEL_SPINE_SQL,
     "normalize_keys": NORMALIZE_KEYS_SQL,

@@ -6,6 +6,7 @@ from panelspark.functions.numbers import parse_mixed_locale_amount
 from panelspark.plans.comparisons import (loyalty_by_majority_change, market_concentration, merger_remap,
                                           share_reconciliation)
 from panelspark.plans.elections import majority_changes
+from panelspark.plans.shares import supplier_switches
 
 
 def _lines(spark, rows):
@@ -60,3 +61,15 @@ def test_repaired_amount_texts(spark):
     df = spark.createDataFrame([(t,) for t in cases], "t string")
     value, _ = parse_mixed_locale_amount("t", repair=True)
     assert {r.t: r.value for r in df.select("t", value.alias("value")).collect()} == cases
+
+
+def test_supplier_switches(spark):
+    rows = [("OSLO", 2020, "A", 0.6), ("OSLO", 2020, "B", 0.4), ("OSLO", 2021, "A", 0.2), ("OSLO", 2021, "B", 0.5), ("OSLO", 2021, "C", 0.3),
+            ("BERGEN", 2020, "A", 0.5), ("BERGEN", 2021, "C", 1.0), ("VOSS", 2021, "C", 1.0)]
+    kept = spark.createDataFrame([(k, y, n, None, 100.0 if k == "OSLO" else None, s, None) for k, y, n, s in rows],
+                                 "municipality_key string, year int, name string, revenue double, total_revenue double, "
+                                 "market_share double, share_pct double")
+    got = {tuple(r[:3]): tuple(r[3:]) for r in supplier_switches(kept).collect()}
+    # Oslo: A loses 0.4 to B (0.1) and C (0.3); Bergen: A loses 0.5 to C, whose other half comes from nowhere
+    assert got == {(2021, "A", "B"): (1, pytest.approx(0.1), pytest.approx(10.0)),
+                   (2021, "A", "C"): (2, pytest.approx(0.8), pytest.approx(30.0))}

@@ -32,6 +32,7 @@ JOBS = {
     "align_previous_period": shares.align_previous_period_job,
     "share_turnover": shares.share_turnover_job,
     "supplier_entries_exits": shares.supplier_entries_exits_job,
+    "supplier_switches": shares.supplier_switches_job,
     "population_long": population.population_long_job,
     "panel_spine": population.panel_spine_job,
     "normalize_keys": population.normalize_keys_job,
