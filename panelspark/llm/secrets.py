@@ -79,12 +79,11 @@ def _listed(spans: Column) -> Column:
 def owners(found: DataFrame) -> DataFrame:
     """``digest, repositories, owners, live`` for every value in ``found``.
 
-    Copies of one text count once, under the first of their owners.  Everything
-    is summed before each shuffle, so a string that is in every document is no
-    hot key."""
-    texts = found.filter(F.size("base") + F.size("more") > 0).groupBy("text_hash").agg(
-        F.min(F.struct("owner", "repository")).alias("first"), F.first(F.concat("base", "more")).alias("spans"))
-    values = texts.select(F.explode("spans").alias("span"), "first.repository", "first.owner")
+    Every owner of a text counts, also where others hold a copy of it.  Rows that
+    agree in text and owner are dropped before each shuffle, so a string that is
+    in every document is no hot key."""
+    held = found.filter(F.size("base") + F.size("more") > 0).dropDuplicates(["text_hash", "repository", "owner"])
+    values = held.select(F.explode(F.concat("base", "more")).alias("span"), "repository", "owner")
     values = values.select(F.sha2("span.value", 256).alias("digest"), "repository", "owner").distinct()
     return values.groupBy("digest").agg(
         F.count_distinct("repository").alias("repositories"), F.count_distinct("owner").alias("owners")
