@@ -22,6 +22,8 @@ from panelspark.session import ensure_checkpoint_dir
 
 #: Relative size of what is left of the levels when the search ends; slopes are off by its square.
 TOLERANCE = 1e-7
+#: Relative size below which what is left of a column is rounding error, as for one that the first set explains in full.
+ROUNDING = 1e-12
 
 
 def _key(c: Column) -> Column:
@@ -50,23 +52,25 @@ def _levels(rows: DataFrame, columns: list[str]) -> tuple[DataFrame, int]:
     state = sums.join(explained, "b").select("b", "size", F.col("b").alias("label"), *left).checkpoint(eager=True)
     state = state.select("*", *[F.lit(0.0).alias(f"x_{c}") for c in columns], *[(F.col(f"r_{c}") / F.col("size")).alias(c) for c in columns])
     start = state.agg(*[F.sum(F.col(f"r_{c}") * F.col(c)) for c in columns]).first()
-    norm = first = np.array([v or 0.0 for v in start])
+    raw = rows.agg(*[F.sum(F.col(c) * F.col(c)) for c in columns]).first()
+    least = np.maximum(np.array([v or 0.0 for v in start]) * TOLERANCE ** 2, np.array([v or 0.0 for v in raw]) * ROUNDING ** 2)
     while True:
         state = state.join(there_and_back(state.select("b", "label", *columns), columns), "b")
         # q: what the levels in direction c would add to every member's sum
         state = state.withColumns({f"q_{c}": F.col("size") * F.col(c) - F.col(f"q_{c}") for c in columns}).checkpoint(eager=True)
         r, q = (lambda c: F.col(f"r_{c}")), (lambda c: F.col(f"q_{c}"))
         sums = state.agg(F.sum((F.col("met") != F.col("label")).cast("long")),
-                         *[F.sum(e) for c in columns for e in (F.col(c) * q(c), r(c) * q(c) / F.col("size"), q(c) * q(c) / F.col("size"))]).first()
-        along, cross, square = np.array([v or 0.0 for v in sums[1:]]).reshape(-1, 3).T
-        step = np.divide(norm, along, out=np.zeros(len(columns)), where=(along > 0) & (norm > first * TOLERANCE ** 2))
+                         *[F.sum(e) for c in columns for e in (
+                             r(c) * r(c) / F.col("size"), F.col(c) * q(c), r(c) * q(c) / F.col("size"), q(c) * q(c) / F.col("size"))]).first()
+        # summed anew each round: carried on from round to round, the first round's rounding error would never go away
+        norm, along, cross, square = np.array([v or 0.0 for v in sums[1:]]).reshape(-1, 4).T
+        step = np.divide(norm, along, out=np.zeros(len(columns)), where=(along > 0) & (norm > least))
         after = np.maximum(norm - 2 * step * cross + step ** 2 * square, 0.0)
         turn = np.divide(after, norm, out=np.zeros(len(columns)), where=norm > 0)
-        norm = after
         state = state.select("b", "size", F.col("met").alias("label"), *[e for c, s, t in zip(columns, step.tolist(), turn.tolist()) for e in (
             (F.col(f"x_{c}") + s * F.col(c)).alias(f"x_{c}"), (r(c) - s * q(c)).alias(f"r_{c}"),
             ((r(c) - s * q(c)) / F.col("size") + t * F.col(c)).alias(c))])
-        if not sums[0] and (norm <= first * TOLERANCE ** 2).all():
+        if not sums[0] and (after <= least).all():
             return state.select("b", *[f"x_{c}" for c in columns]), state.select("label").distinct().count()
 
 

@@ -15,6 +15,8 @@ from panelspark.plans.comparisons import KEY, keyed_lines
 from panelspark.plans.invoices import load_invoices, revenue_by, staffing_lines
 from panelspark.plans.study import (COEF_SCHEMA, ENTITY, REGRESSORS, RESPONSE, build_model_table, coefficient_frame,
                                     fit_sample, moments, with_year_indicators)
+from panelspark.session import stage_path
+from panelspark.sources.tables import save_and_reload
 
 
 def clustered_estimates(sample: DataFrame) -> DataFrame:
@@ -74,4 +76,6 @@ def dynamic_panel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def two_way_effects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return two_way_effects(supplier_relations(staffing_lines(load_invoices(spark, tables_dir))))
+    """The fit over the relations, which are saved first since it reads them twice."""
+    relations = supplier_relations(staffing_lines(load_invoices(spark, tables_dir)))
+    return two_way_effects(save_and_reload(relations, stage_path(spark, tables_dir, "two_way_effects", "relations")))

@@ -133,3 +133,13 @@ def test_two_way_equals_least_squares_with_a_column_per_level(spark):
     fit = two_way_fit(spark.createDataFrame(rows, "a string, b string, y double, x1 double, x2 double"), "a", "b", "y", TERMS)
     assert fit.df_resid == df
     assert np.allclose(fit.estimate, b[:2], rtol=1e-9) and np.allclose(fit.cov, cov, rtol=1e-7)
+
+
+def test_the_search_ends_when_one_set_explains_a_term(spark):
+    rng = np.random.default_rng(3)
+    rows = [(f"a{a}", f"b{b}", float(rng.normal()), float(rng.normal()), float(np.exp(a / 7)))
+            for a in range(20) for b in range(15) for _ in range(rng.poisson(0.8))]
+    sample = spark.createDataFrame(rows, "a string, b string, y double, x1 double, x2 double")
+    fit, without = two_way_fit(sample, "a", "b", "y", TERMS), two_way_fit(sample, "a", "b", "y", TERMS[:1])
+    assert fit.terms == TERMS[:1] and fit.df_resid == without.df_resid
+    assert np.allclose(fit.estimate, without.estimate) and np.allclose(fit.cov, without.cov)
