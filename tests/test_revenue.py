@@ -109,3 +109,11 @@ def test_no_similar_pair_is_missed(spark):
     for least in (0.4, 0.75):
         got = {(r.left, r.right) for r in similar_names(*[spark.createDataFrame([(n,) for n in side], "n string") for side in (left, right)], least).collect()}
         assert got == {(a, b) for a in left for b in right if share(a, b) >= least}
+
+
+def test_pairs_of_names_are_judged_as_they_meet(spark):
+    names = spark.createDataFrame([("Nordre Land",), ("Søndre Land",)], "n string")
+    found = similar_names(names, names)
+    # two joins rank the pieces and one brings names together: pairs are not kept to be joined with their names again
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 3
+    assert sorted((r.left, r.right) for r in found.collect()) == [(a, b) for a in ("Nordre Land", "Søndre Land") for b in ("Nordre Land", "Søndre Land")]
