@@ -114,7 +114,9 @@ def look_up(rows: DataFrame, index: DataFrame, shards: int) -> DataFrame:
 
     def match(group: pd.DataFrame, slots: pd.DataFrame) -> pd.DataFrame:
         digests = np.frombuffer(b"".join(group["digest"]), np.uint8).reshape(-1, 32)
-        out = pd.DataFrame({"row": group[["doc_id", "digest"]].to_dict("records"), "keep_id": _NO_ID, "group_size": 0, "known": False})
+        # a piece may get no rows, and an empty column needs its type told
+        row = pd.Series(group[["doc_id", "digest"]].to_dict("records"), dtype=object)
+        out = pd.DataFrame({"row": row, "keep_id": _NO_ID, "group_size": 0, "known": False})
         if len(slots) and len(group) and slots["levels"].iloc[0] is not None:
             s = slots.iloc[0]
             taken = np.unpackbits(np.frombuffer(s["taken"], np.uint8), count=int(sum(s["levels"]))).astype(bool)
