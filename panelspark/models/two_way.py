@@ -31,10 +31,10 @@ def _key(c: Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), c.cast("string")), F.lit(""))
 
 
-def _levels(rows: DataFrame, columns: list[str]) -> tuple[DataFrame, int]:
+def _levels(rows: DataFrame, columns: list[str], rounding: np.ndarray) -> tuple[DataFrame, int]:
     """Levels ``x_<column>`` per member ``b`` of the second set, and how many groups the links form.
 
-    ``rows`` holds ``a, b`` and the ``columns``."""
+    ``rows`` holds ``a, b`` and the ``columns``; sums of squares up to ``rounding`` count as 0."""
     links = rows.groupBy("a", "b").agg(F.count(F.lit(1)).cast("double").alias("n")).checkpoint(eager=True)
 
     def there_and_back(values: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -52,8 +52,7 @@ def _levels(rows: DataFrame, columns: list[str]) -> tuple[DataFrame, int]:
     state = sums.join(explained, "b").select("b", "size", F.col("b").alias("label"), *left).checkpoint(eager=True)
     state = state.select("*", *[F.lit(0.0).alias(f"x_{c}") for c in columns], *[(F.col(f"r_{c}") / F.col("size")).alias(c) for c in columns])
     start = state.agg(*[F.sum(F.col(f"r_{c}") * F.col(c)) for c in columns]).first()
-    raw = rows.agg(*[F.sum(F.col(c) * F.col(c)) for c in columns]).first()
-    least = np.maximum(np.array([v or 0.0 for v in start]) * TOLERANCE ** 2, np.array([v or 0.0 for v in raw]) * ROUNDING ** 2)
+    least = np.maximum(np.array([v or 0.0 for v in start]) * TOLERANCE ** 2, rounding)
     while True:
         state = state.join(there_and_back(state.select("b", "label", *columns), columns), "b")
         # q: what the levels in direction c would add to every member's sum
@@ -87,7 +86,9 @@ def two_way_fit(sample: DataFrame, first: str, second: str, response: str, terms
     n_obs, n_first, n_second = rows.agg(F.count(F.lit(1)), F.count_distinct("a"), F.count_distinct("b")).first()
     if not n_obs:
         return Fit([], np.zeros(0), np.zeros((0, 0)), 0, 0.0, 0.0, 0, 0)
-    levels, groups = _levels(rows, columns)
+    squares = rows.agg(*[F.sum(F.col(c) * F.col(c)) for c in columns]).first()
+    rounding = np.array([v or 0.0 for v in squares]) * ROUNDING ** 2
+    levels, groups = _levels(rows, columns, rounding)
     cleared = rows.join(levels, "b").select("a", *[(F.col(c) - F.col(f"x_{c}")).alias(c) for c in columns])
     means = cleared.groupBy("a").agg(*[F.avg(c).alias(f"m_{c}") for c in columns])
     left = cleared.join(means, "a").select(*[(F.col(c) - F.col(f"m_{c}")).alias(c) for c in columns])
@@ -95,7 +96,8 @@ def two_way_fit(sample: DataFrame, first: str, second: str, response: str, terms
     products = np.zeros((len(columns), len(columns)))
     for (i, j), total in zip(pairs, left.agg(*[F.sum(F.col(columns[i]) * F.col(columns[j])) for i, j in pairs]).first()):
         products[i, j] = products[j, i] = total
-    kept = independent_columns(products[:-1, :-1])
+    varied = np.flatnonzero(np.diag(products)[:-1] > rounding[:-1])
+    kept = [int(varied[i]) for i in independent_columns(products[np.ix_(varied, varied)])]
     xx, xy, yy = products[np.ix_(kept, kept)], products[kept, -1], products[-1, -1]
     estimate = np.linalg.solve(xx, xy)
     rss, n_levels = float(yy - estimate @ xy), n_first + n_second - groups
